@@ -145,14 +145,13 @@ def latest_deliveries(rows: DataFrame, keys=("player_id", "match_id"),
                       order_col: str = "ingested_at") -> DataFrame:
     """One row per key: the delivery with the greatest ``order_col``.
 
-    A grouped ``max_by`` is combined map-side before the shuffle, so repeated
-    deliveries of one key cost one buffer entry per partition.
+    A row number over each key's deliveries (a handful of rows per key)
+    keeps the plan column-prunable: a consumer that needs ten columns makes
+    the scan and the shuffle carry only those ten.
     """
-    cols = [c for c in rows.columns]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(packed, F.col(order_col)).alias("_row"))
-            .select("_row.*"))
+    latest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    return rows.withColumn("_latest", F.row_number().over(latest)) \
+        .filter(F.col("_latest") == 1).drop("_latest")
 
 
 def merge_deliveries(current: DataFrame | None, incoming: DataFrame,
