@@ -7,8 +7,6 @@ rows to the driver.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,33 +71,61 @@ def describe_columns(df: DataFrame, columns=DESCRIBED) -> DataFrame:
     return out.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
 
 
+def _comoment_partials(n_cols: int, shift: list[float]):
+    """Per partition, pairwise-complete co-moment sums of shifted values.
+
+    For every ordered pair (i, j): rows where both are finite, and the sums of
+    x, x^2 and x*y of the shifted values over those rows. Matrix products over
+    each Arrow batch; one 625-row partial per batch leaves the task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    center = np.asarray(shift, dtype="float64")
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            ok = np.isfinite(x)
+            m = ok.astype("float64")
+            xc = np.where(ok, x - center, 0.0)
+            n = m.T @ m
+            sx = xc.T @ m
+            sxx = (xc * xc).T @ m
+            sxy = xc.T @ xc
+            i, j = np.meshgrid(np.arange(n_cols), np.arange(n_cols), indexing="ij")
+            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sx": sx.ravel(),
+                                "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(),
+                                "sxy": sxy.ravel()})
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns=CORRELATED) -> DataFrame:
     """Pearson correlation of every ordered pair of columns as a long table.
 
-    One pass computes co-moments of each unordered pair over rows where both
-    values are finite; the result is mirrored. A pair with fewer than two rows
-    or zero variance has a null correlation.
+    Over rows where both values are finite; null when fewer than two such rows
+    or either side has zero variance there. Each task reduces its rows to
+    co-moment sums with NumPy (values shifted by the column means for
+    numerical stability); a grouped sum over (i, j) merges the partials.
     """
     vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    long = vals.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(columns[i]).alias("vx"), F.col(columns[j]).alias("vy"))
-        for i, j in pairs])))
-    moments = long.groupBy("i", "j").agg(
-        F.regr_count("vy", "vx").alias("n"), F.regr_sxy("vy", "vx").alias("sxy"),
-        F.regr_sxx("vy", "vx").alias("sxx"), F.regr_syy("vy", "vx").alias("syy"))
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    means = vals.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    shift = [float(means[c]) if means[c] is not None else 0.0 for c in columns]
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    partial = vals.mapInPandas(_comoment_partials(len(columns), shift), schema)
+    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
+                                            ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+    n = F.col("n")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     names = F.array(*[F.lit(c) for c in columns])
-    mirrored = F.array(
-        F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
-        F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
-    stats = moments.select(corr.alias("corr"), F.col("n").cast("long").alias("n_pairs"),
-                           F.array_distinct(mirrored).alias("_ab"))
-    out = stats.select(F.explode("_ab").alias("_p"), "corr", "n_pairs")
-    return out.select(names[F.col("_p.a")].alias("x"), names[F.col("_p.b")].alias("y"),
-                      "corr", "n_pairs")
+    return sums.select(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"),
+                       F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
+                       n.cast("long").alias("n_pairs"))
 
 
 def leakage_screen(correlations: DataFrame, targets=LEAKAGE_TARGETS, top: int = 10) -> DataFrame:

@@ -114,3 +114,26 @@ def test_latest_delivery_wins(spark):
             _row(1, 1, "2020-01-01", "T", 1, 9.0, ts=10), _row(2, 1, "2020-01-01", "T", 0, 5.0, ts=3)]
     latest = {r.player_id: r for r in latest_deliveries(_bronze(spark, rows)).collect()}
     assert len(latest) == 2 and latest[1].player_rating == 9.0
+
+
+def test_correlations_match_pairwise_pandas(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from matchlens.operators.profiling import CORRELATED, correlation_matrix
+    from matchlens.plans import layers
+
+    gold = layers.gold(spark, os.path.join(data_root, "odd"))
+    got = {(r.x, r.y): r for r in correlation_matrix(gold).collect()}
+    assert len(got) == len(CORRELATED) ** 2
+    pdf = gold.select(*CORRELATED).toPandas().astype("float64").replace([np.inf, -np.inf], np.nan)
+    want = pdf.corr(min_periods=2)
+    for x in CORRELATED:
+        for y in CORRELATED:
+            both = pdf[list(dict.fromkeys([x, y]))].dropna()
+            assert got[(x, y)].n_pairs == len(both)
+            if len(both) < 2 or both[x].std() == 0 or both[y].std() == 0:
+                assert got[(x, y)].corr is None
+            else:
+                assert got[(x, y)].corr == pytest.approx(want.at[x, y], abs=1e-9)
