@@ -28,8 +28,17 @@ def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_match_rollup(silver(spark, data_dir))
 
 
-def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_matches(rollup(spark, data_dir))
+def matches(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
+    """Valid matches, one narrow row each. Every history feature, the Elo
+    fold and the state read this table several times, so by default it is
+    checkpointed once to the shared folder instead of re-deriving it from
+    the appearance files in each branch of the plan."""
+    df = valid_matches(rollup(spark, data_dir))
+    if persist:
+        from matchlens.session import shared_dir
+        shared_dir(spark)
+        df = df.checkpoint(eager=True)
+    return df
 
 
 def features(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
