@@ -98,11 +98,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), sha
         sizes.join(edges, same & (F.col("_range") == F.col("_edge")))
         .withColumn("_sum", F.col("_before") + F.sum("size").over(within))
         .groupBy("_source")
-        .agg(F.max(F.when(F.col("_sum") <= F.col("_rest"), F.struct("_order", "_sum"))).alias("_last"),
-             F.first(F.struct(F.shiftleft("_edge", 63 - RANGES_BITS) - 1, F.col("_before"))).alias("_start"),
+        .agg(F.max(F.when(F.col("_sum") <= F.col("_rest"), F.struct(F.col("_order").alias("order"), F.col("_sum").alias("sum")))).alias("_last"),
+             F.first(F.struct((F.shiftleft("_edge", 63 - RANGES_BITS) - 1).alias("order"), F.col("_before").alias("sum"))).alias("_start"),
              F.first("_rest").alias("_rest"))
         .withColumn("_last", F.coalesce("_last", "_start"))
-        .select("_source", F.col("_last._order").alias("_cut"), (F.col("_rest") - F.col("_last._sum")).alias("_gap"))
+        .select("_source", F.col("_last.order").alias("_cut"), (F.col("_rest") - F.col("_last.sum")).alias("_gap"))
     )
     cuts = small_side(stored(cuts, "mix-cuts"))
     fillers = (
