@@ -6,17 +6,19 @@ where they agree on one. Small nodes are compared exhaustively, large ones branc
 again. Two sets of similarity s part in a tree's first step with chance 1 - s or
 less, so a few trees find nearly every pair above the threshold.
 
-Nodes compare short sketches. The pairs that these suggest are confirmed on the full
-sets. Since only groups are wanted, a first pass over a few trees confirms one link
-per document where it can; a second pass over all trees looks only at pairs that are
-not yet connected. So a group of many copies costs a few links per copy, not one per
-pair, and no confirmed link between groups is lost.
+Nodes compare short sketches, and full sets confirm what these suggest. Since only
+groups are wanted, a first pass over a few trees confirms one link per document where
+it can. A second pass over all trees compares only documents that are not connected
+yet, inside their nodes, and reports a link only where it joins two groups. So a group
+of many copies costs a few links per copy, not one per pair, and no link between
+groups is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -93,62 +95,108 @@ def _sketch_batches(words: int):
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, components and sketches of each node; rows arrive sorted by node and block."""
+class Node(NamedTuple):
+    """Members of one node: ids, groups so far, sketches, and full sets if they were asked for."""
+
+    key: list[int]
+    ids: np.ndarray
+    components: np.ndarray
+    sketches: np.ndarray
+    sets: list[np.ndarray]
+
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[Node]:
+    """Rows arrive sorted by node, block and id; nodes with one member are left out."""
     key, rows = None, []
-    for batch in batches:
-        for *at, one, component, sketch in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            if at != key:
-                if len(rows) > 1:
-                    yield _columns(rows)
-                key, rows = at, []
-            rows.append((one, component, sketch))
-    if len(rows) > 1:
-        yield _columns(rows)
 
+    def node() -> Iterator[Node]:
+        if len(rows) > 1:
+            ids, components, sketches, *sets = zip(*rows)
+            yield Node(key, np.array(ids), np.array(components), np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1),
+                       [np.frombuffer(s, np.uint64) for s in sets[0]] if sets else [])
+
+    for batch in batches:
+        for at, block, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if [at, block] != key:
+                yield from node()
+                key, rows = [at, block], []
+            rows.append(row)
+    yield from node()
 
-def _columns(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, components, sketches = zip(*rows)
-    return np.array(ids), np.array(components), np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), COORDINATES)
 
+def spanning_pairs(node: Node, least: float) -> Iterator[tuple[int, int]]:
+    """Pairs that hold a node's likely groups together, at most one per member.
 
-def spanning_pairs(ids: np.ndarray, sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """Pairs that hold a node's likely groups together, at most one per member."""
-    left, queue = np.arange(len(ids)), []
+    Large nodes start from the member that agrees most with all others: copies of one
+    original are often closer to it than to each other.
+    """
+    left, queue = np.arange(len(node.ids)), []
+    if len(left) >= 16:
+        common = np.array([np.bincount(c).argmax() for c in node.sketches.T])
+        left = np.argsort(-(node.sketches == common).sum(axis=1), kind="stable")
     while len(left):
         if not queue:
             queue, left = [left[0]], left[1:]
             continue
-        at = queue.pop()
-        near = (sketches[left] == sketches[at]).mean(axis=1) >= least
+        at = queue.pop(0)
+        near = (node.sketches[left] == node.sketches[at]).mean(axis=1) >= least
         for other in left[near]:
-            yield int(ids[at]), int(ids[other])
+            yield int(node.ids[at]), int(node.ids[other])
         queue.extend(left[near])
         left = left[~near]
 
 
-def open_pairs(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """Likely pairs of a node whose members are not connected yet."""
-    for at in range(len(ids) - 1):
-        other = np.flatnonzero(components[at + 1:] != components[at]) + at + 1
-        for k in other[(sketches[other] == sketches[at]).mean(axis=1) >= least]:
-            yield int(ids[at]), int(ids[k])
+def _likely(node: Node, at: int, components: np.ndarray, least: float) -> np.ndarray:
+    """Members after ``at`` in other groups whose sketches are near."""
+    other = np.flatnonzero(components[at + 1:] != components[at]) + at + 1
+    return other[(node.sketches[other] == node.sketches[at]).mean(axis=1) >= least]
+
 
+def open_members(node: Node, least: float) -> np.ndarray:
+    """Ids of the members that may have a link to another group."""
+    found = np.zeros(len(node.ids), bool)
+    for at in range(len(node.ids) - 1):
+        near = _likely(node, at, node.components, least)
+        found[near] = True
+        found[at] |= len(near) > 0
+    return node.ids[found]
+
+
+def joining_links(node: Node, least: float, percent: int) -> Iterator[tuple[int, int]]:
+    """Confirmed links that join groups; members joined on the way are not compared again."""
+    groups = node.components.copy()
+    for at in range(len(node.ids) - 1):
+        near = _likely(node, at, groups, least)
+        if not len(near):
+            continue
+        own, others = node.sets[at], [node.sets[k] for k in near]
+        flat = np.concatenate(others)
+        places = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+        sizes = np.array([len(s) for s in others])
+        shared = np.add.reduceat((own[places] == flat).astype(np.int64), np.concatenate([[0], np.cumsum(sizes)[:-1]]))
+        for k in near[100 * shared >= percent * (len(own) + sizes - shared)]:
+            if groups[k] != groups[at]:
+                yield int(node.ids[at]), int(node.ids[k])
+                groups[groups == groups[k]] = groups[at]
+
+
+def _each_node(members: DataFrame, find: Callable[[Node], Iterator[tuple[int, ...]]], result: str) -> DataFrame:
+    """Apply a function to every node and collect the tuples of longs that it yields."""
+    names = [c.split()[0] for c in result.split(", ")]
+    schema = pa.schema([(n, pa.int64()) for n in names])
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 
-def _pairs(members: DataFrame, first: bool, least: float) -> DataFrame:
     def run(batches):
-        found = {"a": [], "b": []}
-        for ids, components, sketches in _groups(batches):
-            for a, b in (spanning_pairs(ids, sketches, least) if first else open_pairs(ids, components, sketches, least)):
-                found["a"].append(max(a, b))
-                found["b"].append(min(a, b))
-            if len(found["a"]) > 10_000:
-                yield pa.RecordBatch.from_pydict(found, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-                found = {"a": [], "b": []}
-        yield pa.RecordBatch.from_pydict(found, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        rows = []
+        for node in _nodes(batches):
+            rows.extend(find(node))
+            if len(rows) > 10_000:
+                yield batch_of(rows)
+                rows = []
+        if rows:
+            yield batch_of(rows)
 
-    return (members.select("node", "block", "id", "component", "sketch").repartition("node", "block")
-            .sortWithinPartitions("node", "block", "id").mapInArrow(run, "a long, b long").where("a != b").distinct())
+    return members.repartition("node", "block").sortWithinPartitions("node", "block", "id").mapInArrow(run, result)
 
 
 def _branch(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -182,10 +230,9 @@ def _in_blocks(members: DataFrame, guests) -> DataFrame:
     return members.withColumn("block", F.explode(F.when(guests & (blocks > 1), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
 
 
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets overlap enough; sets are built only for documents in a pair."""
-    pairs = stored(pairs, "pairs")
-    wanted = small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members"))
+def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Shingle sets (``id``, ``shingles``) of the wanted documents (``id``) only."""
+    wanted = small_side(stored(wanted.distinct(), "wanted").withColumnRenamed("id", "doc_id"))
 
     def build(batches):
         for batch in batches:
@@ -195,7 +242,13 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(build, "id long, shingles binary")
-    sets = stored(sets.dropDuplicates(["id"]), "shingles")
+    return stored(sets.dropDuplicates(["id"]), "shingles")
+
+
+def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Keep the pairs (``a``, ``b``) whose full shingle sets overlap enough."""
+    pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
 
     def compare(batches):
         for batch in batches:
@@ -235,14 +288,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     early = nodes.where(F.col("node").bitwiseAND(F.lit(7)) < FIRST_TREES)
     pivots = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("size") / 32))) == 0
     members = _in_blocks(early, pivots).join(sketches, "id").withColumn("component", F.col("id"))
-    links = stored(confirm_pairs(_pairs(members, True, least), docs, words, percent), "links")
+    columns = ["node", "block", "id", "component", "sketch"]
+    pairs = _each_node(members.select(columns), lambda node: spanning_pairs(node, least), "a long, b long")
+    links = stored(confirm_pairs(pairs, docs, words, percent), "links")
     found = connected_components(links)
 
     placed = nodes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed")
     mixed = placed.groupBy("node").agg(F.min("component").alias("main"), F.max("component").alias("_other")).where("main != _other").drop("_other")
-    rest = _in_blocks(placed.join(mixed, "node"), F.col("component") != F.col("main")).join(sketches, "id")
-    more = confirm_pairs(_pairs(rest, False, least), docs, words, percent)
+    rest = _in_blocks(placed.join(mixed, "node"), F.col("component") != F.col("main")).join(sketches, "id").select(columns)
+    likely = _each_node(rest, lambda node: ([*node.key, int(i)] for i in open_members(node, least)), "node long, block long, id long")
+    likely = stored(likely, "likely").withColumn("block", F.col("block").cast("int"))
+    rest = rest.join(likely, ["node", "block", "id"]).join(full_sets(docs, likely.select("id"), words), "id")
+    more = _each_node(rest.select(*columns, "shingles"), lambda node: joining_links(node, least, percent), "a long, b long")
     found = stored(connected_components(links.unionByName(more)), "components")
 
     copies = sets.where("copies > 1").select("set_key", F.col("id").alias("_first"))
