@@ -11,8 +11,11 @@ the length of the text, however long a word is.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import re
 from array import array
+from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -165,12 +168,26 @@ class Decoder:
         return text.decode("utf-8", "replace-each-byte")
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary_key: str) -> list[Encoder]:
+    """A place for the encoder that stays with a worker process, so that its tasks share what they remember."""
+    return []
+
+
+def _worker_encoder(key: str, vocabulary: Callable[[], Vocabulary]) -> Encoder:
+    place = _encoder(key)
+    if not place:
+        place.append(Encoder(vocabulary()))
+    return place[0]
+
+
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each whole text, without begin or end ids. Null and empty texts have none."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    key = hashlib.sha256("\n".join([*vocabulary.pieces, *map(str, vocabulary.scores)]).encode()).hexdigest()
 
     def make():
-        encoder = Encoder(shared.value)
+        encoder = _worker_encoder(key, lambda: shared.value)
 
         def convert(column: pa.Array) -> pa.Array:
             found = [encoder.encode(t or "") for t in column.to_pylist()]
