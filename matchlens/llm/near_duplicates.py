@@ -33,7 +33,7 @@ COORDINATES = 128
 #: Independent trees, and how many of them the first pass uses.
 TREES, FIRST_TREES = 8, 3
 #: Larger nodes branch again, up to this many times; then they are cut into blocks.
-NODE_SIZE, DEPTH = 1000, 6
+NODE_SIZE, DEPTH = 4096, 4
 #: A sketch's estimate may fall this far below the threshold (over four standard deviations).
 SLACK = 0.15
 
