@@ -148,7 +148,7 @@ def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None) ->
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(pair_wins).alias("_wins"))
     out = out.select(*g, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
                      F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                            F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                            F.col("_wins") / F.col("n_pos").cast("double") / F.col("n_neg").cast("double")).alias("auc"))
     return out if keys else out.drop("_all")
 
 

@@ -95,10 +95,14 @@ def _comoment_partials(n_cols: int, shift: list[float]):
             sx = xc.T @ m
             sxx = (xc * xc).T @ m
             sxy = xc.T @ xc
+            # Smallest and largest x over the rows where y is finite too: equal for a constant side.
+            low = np.stack([np.where(ok & ok[:, [k]], x, np.inf).min(axis=0) for k in range(n_cols)], axis=1)
+            high = np.stack([np.where(ok & ok[:, [k]], x, -np.inf).max(axis=0) for k in range(n_cols)], axis=1)
             i, j = np.meshgrid(np.arange(n_cols), np.arange(n_cols), indexing="ij")
             yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sx": sx.ravel(),
                                 "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(),
-                                "sxy": sxy.ravel()})
+                                "sxy": sxy.ravel(), "lx": low.ravel(), "hx": high.ravel(),
+                                "ly": low.T.ravel(), "hy": high.T.ravel()})
     return run
 
 
@@ -113,18 +117,19 @@ def correlation_matrix(df: DataFrame, columns=CORRELATED) -> DataFrame:
     vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
     means = vals.agg(*[F.avg(c).alias(c) for c in columns]).first()
     shift = [float(means[c]) if means[c] is not None else 0.0 for c in columns]
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, lx double, hx double, ly double, hy double"
     partial = vals.mapInPandas(_comoment_partials(len(columns), shift), schema)
     sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
-                                            ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+                                            ["n", "sx", "sy", "sxx", "syy", "sxy"]],
+                                          *[F.min(c).alias(c) for c in ["lx", "ly"]], *[F.max(c).alias(c) for c in ["hx", "hy"]])
     n = F.col("n")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    corr = F.when((n >= 2) & (F.col("lx") < F.col("hx")) & (F.col("ly") < F.col("hy")) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     names = F.array(*[F.lit(c) for c in columns])
     return sums.select(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"),
-                       F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
+                       F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr"),
                        n.cast("long").alias("n_pairs"))
 
 
@@ -135,10 +140,9 @@ def leakage_screen(correlations: DataFrame, targets=LEAKAGE_TARGETS, top: int =
     order = Window.partitionBy("target").orderBy(F.col("corr").desc_nulls_last(), F.col("feature"))
     ranked = rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= top) \
         .filter(F.col("feature") != F.col("target"))
-    kept = Window.partitionBy("target").orderBy("_r")
     flag = (F.when(F.abs("corr") > SUSPECT_CORR, F.lit("suspect"))
             .when(F.abs("corr") > PREDICTIVE_CORR, F.lit("predictive")).otherwise(F.lit("none")))
-    return ranked.select("target", F.row_number().over(kept).cast("int").alias("rank"), "feature",
+    return ranked.select("target", F.col("_r").cast("int").alias("rank"), "feature",
                          "corr", flag.alias("flag"))
 
 
@@ -149,10 +153,14 @@ def content_hash(df: DataFrame, seed: int, columns: list[str] | None = None):
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample decided by each row's content and the seed."""
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
+    """Reproducible Bernoulli sample decided by each row's content and the seed.
+
+    Name the ``columns`` to go by where others are averages: their last digits
+    depend on the order in which rows were added up.
+    """
     scale = 1 << 40
-    u = F.pmod(content_hash(df, seed), F.lit(scale))
+    u = F.pmod(content_hash(df, seed, columns), F.lit(scale))
     return df.filter(u < F.lit(int(fraction * scale)))
 
 

@@ -13,6 +13,7 @@ from matchlens.operators import encoding, evaluation, legacy, lookup, matches as
 from matchlens.operators import refine, serving, splits, state as st
 from matchlens.operators.history import elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
+from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import fresh_path
 from matchlens.sources.tables import (ensure_namespaces, overwrite_table, read_table,
                                       scan_table)
@@ -115,7 +116,7 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.sample_rows(layers.gold(spark, data_dir)).select(
+    return profiling.sample_rows(layers.gold(spark, data_dir), columns=BRONZE_SCHEMA.fieldNames()).select(
         "player_id", "match_id", "ingested_at", "match_date", "team", "position", "goals",
         "player_rating", "scored_goal", "player_games_played")
 
@@ -308,7 +309,7 @@ def fixture_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     team, h2h = layers.state(spark, data_dir)
     valid = serving.fixture_validation(read_table(spark, data_dir, "fixtures"), team)
-    return serving.fixture_features(valid, team, h2h)
+    return serving.fixture_features(valid, team, h2h).drop("team_a", "team_b")
 
 
 def matchup_report(spark: SparkSession, data_dir: str) -> DataFrame:

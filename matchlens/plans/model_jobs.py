@@ -6,7 +6,6 @@ from __future__ import annotations
 import json
 import random
 import warnings
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,39 +49,16 @@ def _metric_values(scored: DataFrame) -> dict[str, float]:
 
 # ---- logistic regression with time-ordered cross-validation -----------------
 
-def _cv_frames(table: DataFrame, folds: DataFrame, fold: int):
-    rows = folds.filter(F.col("fold") == fold)
-    tr = table.join(rows.filter(F.col("role") == "train").select("match_id"), "match_id", "left_semi")
-    va = table.join(rows.filter(F.col("role") == "validation").select("match_id"), "match_id", "left_semi")
-    return tr, va
-
-
-def cv_log_loss(table: DataFrame, folds: DataFrame, fit, k: int = 3) -> float:
-    """Mean validation log loss of ``fit(train_rows)`` over the folds."""
-    losses = []
-    for f in range(1, k + 1):
-        tr, va = _cv_frames(table, folds, f)
-        model = fit(tr)
-        losses.append(oc.log_loss_of(model.transform(va)).first()[0])
-    return sum(losses) / len(losses)
-
-
 def _scaled(table: DataFrame) -> DataFrame:
     scaling = splits.standardize_features(_part(table, "train"))
     return splits.apply_scaling(table, scaling).cache()
 
 
-def tune_logistic(table: DataFrame, folds: DataFrame, c_values=None, parallel: int = 8):
+def tune_logistic(table: DataFrame, folds: DataFrame, c_values=None):
     """(best C, [(C, cv loss)]) over the C grid; ties go to the smaller C."""
     c_values = c_values or oc.c_grid()
-
-    def score(c):
-        return c, cv_log_loss(table, folds, lambda tr: oc.fit_logistic(tr, c))
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(score, c_values))
-    best = min(results, key=lambda r: (r[1], r[0]))[0]
-    return best, results
+    results = list(zip(c_values, oc.cross_validate(table, folds, [("logistic", {"c": c}) for c in c_values])))
+    return min(results, key=lambda r: (r[1], r[0]))[0], results
 
 
 def outcome_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,30 +87,21 @@ def draw_settings(seed: int = 42, n_a: int = 20, n_b: int = 20) -> list[tuple[st
     for family, n, with_leaf in (("grid_a", n_a, False), ("grid_b", n_b, True)):
         for i in range(n):
             s = {k: float(rng.choice(v)) for k, v in BOOSTED_GRID.items()}
-            s["min_leaf"] = float(rng.choice(MIN_LEAF_GRID)) if with_leaf else 1.0
+            if with_leaf:
+                s["min_leaf"] = float(rng.choice(MIN_LEAF_GRID))
             out.append((family, i + 1, s))
     return out
 
 
-def random_search(spark: SparkSession, data_dir: str, n_a: int = 20, n_b: int = 20,
-                  parallel: int = 8) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, n_a: int = 20, n_b: int = 20) -> DataFrame:
     """Score every candidate setting by mean fold log loss, mark the best and
     refit it on all train rows."""
     table = _scaled(split_table(spark, data_dir))
     folds = splits.expanding_folds(table.select("match_id", "seq", "split"))
     settings = draw_settings(42, n_a, n_b)
 
-    def score(item):
-        family, idx, params = item
-
-        def fit(tr):
-            if family == "logistic":
-                return oc.fit_logistic(tr, params["c"])
-            return oc.fit_boosted(tr, params)
-        return family, idx, params, cv_log_loss(table, folds, fit)
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(score, settings))
+    losses = oc.cross_validate(table, folds, [("logistic" if f == "logistic" else "boosted", p) for f, _, p in settings])
+    results = [(*setting, loss) for setting, loss in zip(settings, losses)]
     best = min(range(len(results)), key=lambda i: (results[i][3], i))
     family, _, params, _ = results[best]
     train = _part(table, "train")
@@ -236,7 +203,7 @@ def train_outcome_model(spark: SparkSession, data_dir: str, calibrate: bool = Fa
     folds = splits.expanding_folds(table.select("match_id", "seq", "split"))
     best_c, c_losses = tune_logistic(table, folds)
     logistic_loss = min(loss for c, loss in c_losses if c == best_c)
-    boosted_loss = cv_log_loss(base, folds, lambda tr: oc.fit_boosted(tr))
+    boosted_loss = oc.cross_validate(base, folds, [("boosted", oc.DEFAULT_BOOSTED)])[0]
     train, cal, test = (_part(table, s) for s in ("train", "calibration", "test"))
     if boosted_loss < logistic_loss:
         chosen, params = "boosted", dict(oc.DEFAULT_BOOSTED)
@@ -249,7 +216,7 @@ def train_outcome_model(spark: SparkSession, data_dir: str, calibrate: bool = Fa
     cal_model = oc.fit_platt(model, cal)
     calibrated = _metric_values(cal_model.transform(test))
     path = oc.save_model(model, fresh_path(spark, "match_model"), spark)
-    sizes = {r["split"]: r["n_matches"] for r in splits.split_summary(base, base).collect()}
+    sizes = {r["split"]: r["n_matches"] for r in splits.split_summary(base.drop("split", "seq"), base).collect()}
     report = {
         "model": chosen, "params": params, "calibrated": calibrate,
         "cv_log_loss": {"logistic": logistic_loss, "boosted": boosted_loss},

@@ -5,10 +5,11 @@ held-out rows, and a saved model must score identically after loading."""
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.ml import outcome as oc
+from matchlens.ml import learners, outcome as oc
 from matchlens.operators.splits import apply_scaling, standardize_features
 from matchlens.schemas import MATCH_FEATURE_LONGS, MATCH_FEATURES
 
@@ -55,7 +56,7 @@ def test_logistic_beats_prior_and_noise_stays_near_chance(spark, planted):
     tr, te = scaled.filter("split = 'train'"), scaled.filter("split = 'test'")
     model = oc.fit_logistic(tr, 1.0)
     assert oc.log_loss_of(model.transform(te)).first()[0] < oc.prior_log_loss(train, te)
-    shuffled = tr.withColumn("target", F.element_at(F.shuffle(F.array(F.lit(0), F.lit(1), F.lit(2))), 1))
+    shuffled = tr.withColumn("target", F.pmod(F.xxhash64("match_id"), F.lit(3)).cast("int"))
     noise = oc.fit_logistic(shuffled, 0.01)
     assert oc.log_loss_of(noise.transform(te)).first()[0] > 1.0
 
@@ -67,3 +68,18 @@ def test_platt_keeps_rows_normalised(spark, planted):
     rows = cal.transform(planted.filter("split = 'test'")).collect()
     assert all(abs(r.p_a + r.p_draw + r.p_b - 1) < 1e-9 for r in rows)
     assert all(0 < r.p_a < 1 for r in rows)
+
+
+def test_newton_reaches_the_optimum_of_one_feature():
+    # Two classes split 3:1 and 1:3 by a 0/1 feature: without penalty the odds are 3 and 1/3.
+    x = np.array([[0.0]] * 4 + [[1.0]] * 4)
+    y = np.array([0, 0, 0, 1, 0, 1, 1, 1])
+    p = learners.probabilities(learners.fit_softmax(x, y, 1e9), x)
+    assert np.allclose(p[0, :2], [0.75, 0.25], atol=1e-4) and np.allclose(p[7, :2], [0.25, 0.75], atol=1e-4)
+
+
+def test_fit_does_not_depend_on_partitioning(spark, planted):
+    train, test = planted.filter("split = 'train'"), planted.filter("split = 'test'")
+    small = {"rounds": 10, "depth": 3, "rate": 0.1, "min_leaf": 5}
+    one, two = oc.fit_boosted(train.repartition(7), small), oc.fit_boosted(train.coalesce(1), small)
+    assert one.fitted == two.fitted

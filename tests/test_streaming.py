@@ -35,6 +35,18 @@ def test_ingest_exactly_once_across_restart(spark, data_root):
     assert out.select(*source.columns).exceptAll(expected.select(*source.columns)).count() == 0
 
 
+def test_backfill_older_than_all_earlier_rows_is_kept(spark, data_root):
+    source = read_appearances(spark, os.path.join(data_root, "odd", "appearances.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    newest = source.filter("year(ingested_at) >= 2024")
+    newest.write.parquet(f"{work}/landing/part1")
+    ingest_appearances(spark, f"{work}/landing/*", f"{work}/bronze", f"{work}/checkpoint")
+    source.write.parquet(f"{work}/landing/part2")
+    ingest_appearances(spark, f"{work}/landing/*", f"{work}/bronze", f"{work}/checkpoint")
+    assert 0 < newest.count() < source.count()
+    assert spark.read.parquet(f"{work}/bronze").count() == source.dropDuplicates(KEY).count()
+
+
 def test_merge_is_idempotent_and_batch_independent(spark, data_root):
     rows = read_appearances(spark, os.path.join(data_root, "odd", "appearances.parquet"))
     a, b = rows.randomSplit([0.3, 0.7], seed=3)
