@@ -272,7 +272,8 @@ def profiles_in_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return legacy.legacy_team_features(team_profile(spark, data_dir))
+    g = layers.gold(spark, data_dir)
+    return legacy.legacy_team_features(g, encoding.target_encoding(g))
 
 
 # ---- encodings ------------------------------------------------------------

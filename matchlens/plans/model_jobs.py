@@ -297,7 +297,8 @@ def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy score per team: the team_won model applied to its profile row."""
     matrix, _ = _player_split(spark, data_dir, "team_won")
     model = fit_player_model(matrix.filter(F.col("split") == "train"), balance=False)
-    profiles = legacy.legacy_team_features(legacy.team_profile(layers.gold(spark, data_dir)))
+    gold = layers.gold(spark, data_dir)
+    profiles = legacy.legacy_team_features(gold, encoding.target_encoding(gold))
     rows = profiles.select("team", F.array(*[F.col(c) for c in PLAYER_FEATURES]).alias("features"))
     return score_players(model, rows).select("team", "score")
 
