@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 def position_in_group(df: DataFrame, keys: Sequence[str], day: str,
                       order: Sequence[str], sums: Sequence[str] = (),
-                      seq_col: str = "seq") -> DataFrame:
+                      seq_col: str = "seq", size_col: str | None = None) -> DataFrame:
     """Add ``seq_col``, the 0-based position of each row within its group in
     (day, *order) order, and ``<c>_before`` for each column in ``sums``: the
     sum of that column over strictly earlier rows of the group (nulls skipped,
-    0 when there are none). ``day`` must not be null; (day, *order) should be
+    0 when there are none). ``size_col`` names a column for the group's row count,
+    if wanted. ``day`` must not be null; (day, *order) should be
     unique within a group for positions to be deterministic.
     """
     keys = list(keys)
@@ -35,7 +36,8 @@ def position_in_group(df: DataFrame, keys: Sequence[str], day: str,
         *keys, day,
         F.coalesce(F.sum("_n_day").over(earlier_days), F.lit(0)).alias("_n_off"),
         *[F.coalesce(F.sum(f"_day_{c}").over(earlier_days), F.lit(0)).alias(f"_off_{c}")
-          for c in sums])
+          for c in sums],
+        *([F.sum("_n_day").over(Window.partitionBy(*keys)).alias(size_col)] if size_col else []))
     within = Window.partitionBy(*keys, day).orderBy(*order)
     within_before = within.rowsBetween(Window.unboundedPreceding, -1)
     out = df.join(offsets, on=[*keys, day], how="inner")

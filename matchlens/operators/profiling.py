@@ -176,11 +176,9 @@ def stratified_split(df: DataFrame, label: str, id_cols: list[str], test_fractio
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
     rows = df.select(*id_cols, F.col(label).cast("int").alias("value"), h.alias("_h"),
                      F.pmod(h, F.lit(4096)).alias("_bucket"))
-    ranked = position_in_group(rows, ["value"], "_bucket", ["_h", *id_cols], seq_col="_rank")
-    sizes = rows.groupBy("value").agg(F.count(F.lit(1)).alias("_n"))
-    out = ranked.join(sizes, "value")
+    ranked = position_in_group(rows, ["value"], "_bucket", ["_h", *id_cols], seq_col="_rank", size_col="_n")
     n_test = F.floor(F.col("_n") * test_fraction + 0.5)
-    return out.select(F.lit(label).alias("label"), *id_cols, "value",
+    return ranked.select(F.lit(label).alias("label"), *id_cols, "value",
                       F.when(F.col("_rank") < n_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 

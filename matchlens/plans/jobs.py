@@ -6,17 +6,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import encoding, evaluation, legacy, lookup, matches as mt, profiling
-from matchlens.operators import refine, serving, splits, state as st
+from matchlens.operators import monitoring, refine, serving, splits, state as st
 from matchlens.operators.history import elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
 from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import fresh_path
-from matchlens.sources.tables import (ensure_namespaces, overwrite_table, read_table,
-                                      scan_table)
+from matchlens.sources.tables import (current_table, ensure_namespaces, overwrite_table, read_table,
+                                      replace_table, scan_table, shape, table_folder)
+
+log = logging.getLogger(__name__)
 
 STAGE_COLUMNS = ["player_id", "match_id", "ingested_at", "match_date", "player_name", "team",
                  "opponent_team", "position", "match_result", "tournament_stage", "goals_team",
@@ -24,21 +29,36 @@ STAGE_COLUMNS = ["player_id", "match_id", "ingested_at", "match_date", "player_n
                  "expected_goals_xg", "player_rating", "performance_score"]
 
 
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name``, log its size, and return it as stored."""
+    table = replace_table(df, table_folder(df.sparkSession, name))
+    log.info("%s: %d rows, %d columns", name, *shape(table))
+    return table
+
+
 # ---- ingestion and layers -------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layer namespaces, load the delivered files with the declared
     schema, replace the bronze table and return it (projected)."""
     ensure_namespaces(spark)
-    path = overwrite_table(layers.bronze(spark, data_dir), fresh_path(spark, "bronze"))
-    return scan_table(spark, path).select(*STAGE_COLUMNS)
+    return _replaced(layers.bronze(spark, data_dir), "bronze").select(*STAGE_COLUMNS)
 
 
 def appearance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into the current appearance table (latest per key)."""
-    current = refine.merge_deliveries(None, layers.bronze(spark, data_dir))
-    path = overwrite_table(current, fresh_path(spark, "appearances_current"))
-    return scan_table(spark, path).select(*STAGE_COLUMNS)
+    """Merge all deliveries into the current appearance table (latest per key).
+
+    Every delivery folder feeds a current table of its own.
+    """
+    name = "appearances-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    current = current_table(spark, table_folder(spark, name))
+    return _replaced(refine.merge_deliveries(current, layers.bronze(spark, data_dir)), name).select(*STAGE_COLUMNS)
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the feed's daily quality record among the monitoring tables and return it."""
+    ensure_namespaces(spark)
+    return _replaced(monitoring.delivery_quality(layers.bronze(spark, data_dir)), "monitoring/delivery_quality")
 
 
 def match_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +67,7 @@ def match_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver table and return its projection."""
-    path = overwrite_table(layers.silver(spark, data_dir), fresh_path(spark, "silver"))
-    return scan_table(spark, path).select(
+    return _replaced(layers.silver(spark, data_dir), "silver").select(
         "player_id", "match_id", "ingested_at", "match_date", "goals", "shots", "assists",
         "key_passes", "market_value_eur", "expected_goals_xg", "expected_assists_xa",
         "pass_accuracy", "save_percentage", "player_rating", "performance_score", "scored_goal",
@@ -58,8 +77,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the gold table and return its projection."""
-    path = overwrite_table(layers.gold(spark, data_dir), fresh_path(spark, "gold"))
-    return scan_table(spark, path).select(
+    return _replaced(layers.gold(spark, data_dir), "gold").select(
         "player_id", "match_id", "ingested_at", "match_date", "team", "opponent_team", "position",
         "player_games_played", "player_total_goals", "player_total_assists", "player_avg_rating",
         "player_avg_minutes", "player_goals_per_game", "team_total_wins", "team_total_goals",
@@ -71,11 +89,10 @@ def gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze, silver and gold in one run and report their shapes."""
     ensure_namespaces(spark)
-    b = overwrite_table(layers.bronze(spark, data_dir), fresh_path(spark, "bronze"))
-    s = overwrite_table(refine.silver_refine(scan_table(spark, b)), fresh_path(spark, "silver"))
-    g = overwrite_table(refine.gold_enrich(scan_table(spark, s)), fresh_path(spark, "gold"))
-    return profiling.table_shape({"bronze": scan_table(spark, b), "silver": scan_table(spark, s),
-                                  "gold": scan_table(spark, g)})
+    bronze = _replaced(layers.bronze(spark, data_dir), "bronze")
+    silver = _replaced(refine.silver_refine(bronze), "silver")
+    gold = _replaced(refine.gold_enrich(silver), "gold")
+    return profiling.table_shape({"bronze": bronze, "silver": silver, "gold": gold})
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,22 +139,22 @@ def profile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.player_roster(layers.gold(spark, data_dir))
+    return profiling.player_roster(layers.silver(spark, data_dir))
 
 
 def players_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.players_per_position(layers.gold(spark, data_dir))
+    return profiling.players_per_position(layers.silver(spark, data_dir))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.category_codes(layers.gold(spark, data_dir))
+    return profiling.category_codes(layers.silver(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = layers.gold(spark, data_dir)
+    rows = layers.silver(spark, data_dir)
     ids = ["player_id", "match_id", "ingested_at"]
-    return profiling.stratified_split(g, "scored_goal", ids).unionByName(
-        profiling.stratified_split(g, "team_won", ids))
+    return profiling.stratified_split(rows, "scored_goal", ids).unionByName(
+        profiling.stratified_split(rows, "team_won", ids))
 
 
 def appearance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +239,13 @@ def h2h_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the rounded team and head-to-head state tables; return the team table."""
     team, h2h = layers.state(spark, data_dir)
-    team_path = overwrite_table(st.rounded(team, st.TEAM_STATE_PLACES), fresh_path(spark, "team_state"))
-    overwrite_table(st.rounded(h2h, st.H2H_STATE_PLACES), fresh_path(spark, "h2h_state"))
-    return scan_table(spark, team_path)
+    _replaced(st.rounded(h2h, st.H2H_STATE_PLACES), "h2h_state")
+    return _replaced(st.rounded(team, st.TEAM_STATE_PLACES), "team_state")
+
+
+def published_state(spark: SparkSession) -> tuple[DataFrame | None, DataFrame | None]:
+    """(team state, head-to-head state) as last published, for readers that know only the names."""
+    return current_table(spark, table_folder(spark, "team_state")), current_table(spark, table_folder(spark, "h2h_state"))
 
 
 def sorted_team_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +284,7 @@ def participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return legacy.team_profile(layers.gold(spark, data_dir))
+    return legacy.team_profile(layers.silver(spark, data_dir))
 
 
 def profiles_in_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +300,7 @@ def legacy_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- encodings ------------------------------------------------------------
 
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.target_encoding(layers.gold(spark, data_dir))
+    return encoding.target_encoding(layers.silver(spark, data_dir))
 
 
 def player_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

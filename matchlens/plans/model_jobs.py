@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.ml import outcome as oc
-from matchlens.ml.player import fit_player_model, score_players
+from matchlens.ml.player import answer_requests, fit_player_model, save_player_model, score_players
 from matchlens.operators import encoding, evaluation, legacy, profiling, serving, splits
 from matchlens.plans import layers
 from matchlens.schemas import MATCH_FEATURES, PLAYER_FEATURES
@@ -261,12 +261,12 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _player_split(spark: SparkSession, data_dir: str, label: str):
     g = layers.gold(spark, data_dir).cache()
     ids = ["player_id", "match_id", "ingested_at"]
-    parts = profiling.stratified_split(g, label, ids)
-    tagged = g.join(parts.select(*ids, "split").distinct(), ids)
+    # Copies of a row share one side of the split.
+    parts = profiling.stratified_split(g, label, ids).groupBy(*ids).agg(F.min("split").alias("split"))
+    tagged = g.join(parts, ids)
     train_rows = tagged.filter(F.col("split") == "train")
     enc = encoding.target_encoding(train_rows, labels=[label])
-    matrix = encoding.player_feature_matrix(tagged, label, enc).join(
-        parts.select(*ids, "split").distinct(), ids)
+    matrix = encoding.player_feature_matrix(tagged, label, enc).join(parts, ids)
     return matrix, enc
 
 
@@ -274,9 +274,7 @@ def _player_model_job(spark: SparkSession, data_dir: str, label: str, balance: b
     matrix, enc = _player_split(spark, data_dir, label)
     matrix = matrix.cache()
     model = fit_player_model(matrix.filter(F.col("split") == "train"), balance)
-    path = fresh_path(spark, f"{label}_model")
-    model.write().overwrite().save(f"{path}/model")
-    enc.write.mode("overwrite").parquet(f"{path}/encoder")
+    save_player_model(model, enc, fresh_path(spark, f"{label}_model"))
     scored = score_players(model, matrix.filter(F.col("split") == "test"))
     auc = evaluation.roc_auc(scored, "score", "label_value").select("auc")
     bm = evaluation.binary_metrics(scored, "score", "label_value")
@@ -293,6 +291,16 @@ def team_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _player_model_job(spark, data_dir, "team_won", balance=False)
 
 
+def player_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each requested player scores, by the saved goal-scorer model."""
+    matrix, enc = _player_split(spark, data_dir, "scored_goal")
+    model = fit_player_model(matrix.filter(F.col("split") == "train").cache(), balance=True)
+    path = save_player_model(model, enc, fresh_path(spark, "scored_goal_model"))
+    found = answer_requests(path, "scored_goal", read_table(spark, data_dir, "player_queries"), layers.gold(spark, data_dir))
+    return found.select("query_id", "source", "player_id", "match_id", F.col("score").alias("p_goal"),
+                        (F.col("score") > 0.5).alias("will_score"))
+
+
 def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy score per team: the team_won model applied to its profile row."""
     matrix, _ = _player_split(spark, data_dir, "team_won")

@@ -34,14 +34,17 @@ def get_session(master: str | None = None, app_name: str = "matchlens",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run), a fresh private folder is made
-    and registered as the checkpoint directory, so ``DataFrame.checkpoint``
-    and the streaming jobs always have a reliable place to write.
+    When a local run lacks the setting, a fresh private folder is made and
+    registered as the checkpoint directory. On a cluster no such folder reaches
+    all machines, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="matchlens-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,15 +2,19 @@
 
 The delivered appearance files are read with a declared schema; a file whose
 columns do not fit it fails the read instead of silently changing types.
-Layer and state tables are Parquet, replaced whole on each write.
+Layer and state tables are Parquet in fixed folders. Each write adds a version,
+and readers take the latest finished one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from matchlens.schemas import BRONZE_SCHEMA
+from matchlens.session import shared_dir
 
 LAYER_NAMESPACES = ("bronze", "silver", "gold", "monitoring")
 
@@ -79,6 +83,41 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return path
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a stored table, under the shared folder."""
+    return f"{shared_dir(spark)}/tables/{name}"
+
+
+def finished_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a stored table's completely written versions, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path(folder))]
+    return sorted(n for n in names if n.startswith("version-") and fs.exists(path(f"{folder}/{n}/_SUCCESS")))
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version of the table in ``folder`` and return it as stored.
+
+    A failed write leaves the version before in force, and jobs that still read
+    an older version are not disturbed: old versions stay until you delete them.
+    """
+    spark = df.sparkSession
+    found = finished_versions(spark, folder)
+    number = int(found[-1].split("-")[1]) + 1 if found else 1
+    path = f"{folder}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return scan_table(spark, path)
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The latest finished version of the table in ``folder``, or None before the first."""
+    found = finished_versions(spark, folder)
+    return scan_table(spark, f"{folder}/{found[-1]}") if found else None
+
+
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

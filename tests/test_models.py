@@ -2,6 +2,7 @@
 (made up for this test), so a working model must beat the class prior on
 held-out rows, and a saved model must score identically after loading."""
 
+import os
 import random
 import tempfile
 
@@ -9,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.ml import learners, outcome as oc
+from matchlens.ml import learners, outcome as oc, player
+from matchlens.operators import encoding
 from matchlens.operators.splits import apply_scaling, standardize_features
+from matchlens.plans import layers
 from matchlens.schemas import MATCH_FEATURE_LONGS, MATCH_FEATURES
 
 
@@ -83,3 +86,20 @@ def test_fit_does_not_depend_on_partitioning(spark, planted):
     small = {"rounds": 10, "depth": 3, "rate": 0.1, "min_leaf": 5}
     one, two = oc.fit_boosted(train.repartition(7), small), oc.fit_boosted(train.coalesce(1), small)
     assert one.fitted == two.fitted
+
+
+def test_saved_player_model_answers_requests(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    gold = layers.gold(spark, data).checkpoint()
+    enc = encoding.target_encoding(gold, labels=["scored_goal"])
+    matrix = encoding.player_feature_matrix(gold, "scored_goal", enc).cache()
+    model = player.fit_player_model(matrix, True, params={"rounds": 3, "depth": 3, "min_leaf": 5})
+    path = player.save_player_model(model, enc, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m")
+    requests = spark.read.parquet(f"{data}/player_queries.parquet")
+    found = player.answer_requests(path, "scored_goal", requests, gold)
+    rows = found.join(gold.select("player_id", "match_id", "goals").distinct(), ["player_id", "match_id"], "left").collect()
+    assert {r.query_id for r in rows} == {r.query_id for r in requests.collect()}
+    assert all((r.score is None) == (r.source == "none") and (r.score is None or 0 <= r.score <= 1) for r in rows)
+    # The features tell scorers apart, so named players are judged rightly even by a small model.
+    named = [r for r in rows if r.source == "player" and r.goals is not None]
+    assert named and sum((r.score > 0.5) == (r.goals > 0) for r in named) >= 0.9 * len(named)

@@ -4,9 +4,14 @@ stops between them, and the result equals the distinct rows read at once."""
 import os
 import tempfile
 
-from matchlens.operators.refine import merge_deliveries
+from pyspark.sql import functions as F
+
+from matchlens.operators.history import elo_ratings
+from matchlens.operators.matches import team_match_rollup, valid_matches
+from matchlens.operators.refine import merge_deliveries, silver_refine
+from matchlens.operators.state import team_state_current
 from matchlens.sources.tables import read_appearances
-from matchlens.streaming.jobs import ingest_appearances
+from matchlens.streaming.jobs import current_team_state, ingest_appearances, maintain_team_state
 
 KEY = ["player_id", "match_id", "ingested_at"]
 
@@ -56,3 +61,17 @@ def test_merge_is_idempotent_and_batch_independent(spark, data_root):
     n_keys = rows.select("player_id", "match_id").distinct().count()
     assert once.count() == twice.count() == split.count() == n_keys
     assert once.exceptAll(split).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_team_state_after_late_and_corrected_rows_equals_one_run(spark, data_root):
+    source = read_appearances(spark, os.path.join(data_root, "sf0.001", "appearances.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Whole matches and single players arrive in any order, over two runs of the job.
+    for part in (0, 1):
+        source.where(F.pmod(F.xxhash64("player_id", "ingested_at"), F.lit(2)) == part).coalesce(1).write.parquet(f"{work}/landing/part{part}")
+        maintain_team_state(spark, f"{work}/landing/*", f"{work}/tables", f"{work}/checkpoint")
+    matches = valid_matches(team_match_rollup(silver_refine(source)))
+    found, whole = ({r.team: r for r in df.collect()} for df in (
+        current_team_state(spark, f"{work}/tables"), team_state_current(matches, elo_ratings(matches))))
+    assert found.keys() == whole.keys() and len(found) > 0
+    assert all(abs(found[t].elo - r.elo) < 1e-6 and found[t].matches_played == r.matches_played for t, r in whole.items())
