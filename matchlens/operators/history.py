@@ -10,6 +10,7 @@ All other history is a position-based window (see ``ordering``).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -137,6 +138,24 @@ def elo_ratings(matches: DataFrame, k: float = 32.0, initial: float = 1500.0,
     return ordered.mapInPandas(_elo_fold(k, initial, scale), ELO_OUTPUT)
 
 
+def elo_by_pool(matches: DataFrame, listings: DataFrame, poolings: tuple[str, ...] = ("competition", "season")) -> DataFrame:
+    """Elo ratings with independent pools, once for each column of ``poolings``.
+
+    ``listings`` names each match's competition and season. Names that differ only in
+    case or outer spaces are one pool. Matches that are not listed, or whose name is
+    null or blank, form a pool of their own with a null name; of several listings of
+    one match the smallest name counts.
+    """
+    def rated(pooling: str) -> DataFrame:
+        name = F.nullif(F.lower(F.trim(pooling)), F.lit(""))
+        pools = listings.groupBy("match_id").agg(F.min(name).alias("pool"))
+        pooled = matches.join(pools, "match_id", "left").withColumn("_pool", F.coalesce("pool", F.lit("")))
+        return elo_ratings(pooled, pool="_pool").join(pools, "match_id", "left").select(
+            F.lit(pooling).alias("pooling"), "pool", "match_id", "match_date", "team", "elo_before", "elo_after")
+
+    return reduce(DataFrame.unionByName, map(rated, poolings))
+
+
 def prematch_features(matches: DataFrame, seed: int = 42, form_n: int = 5,
                       elo: DataFrame | None = None) -> DataFrame:
     """The point-in-time training table: for every valid match, the 26

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import encoding, evaluation, legacy, lookup, matches as mt, profiling
 from matchlens.operators import monitoring, refine, serving, splits, state as st
-from matchlens.operators.history import elo_ratings, h2h_prior, team_prior_form
+from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
 from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import fresh_path
@@ -214,6 +214,11 @@ def elo_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo_ratings(layers.matches(spark, data_dir))
 
 
+def elo_pool_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo replay rated apart within each competition, and again within each season."""
+    return elo_by_pool(layers.matches(spark, data_dir), read_table(spark, data_dir, "match_listings"))
+
+
 def team_prior_form_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_prior_form(mt.valid_team_rows(layers.matches(spark, data_dir)))
 

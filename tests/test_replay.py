@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from matchlens.operators.history import elo_ratings, h2h_prior, prematch_features, team_prior_form
+from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, prematch_features, team_prior_form
 from matchlens.operators.matches import pair_sides, valid_matches, valid_team_rows
 from matchlens.operators.state import h2h_state, team_state_current
 
@@ -114,3 +114,25 @@ def test_broken_matches_are_reported(spark):
                 **{**base, "goals_for": 0.0, "goals_against": 1.0})]
     got = {r.match_id: (r.n_sides, r.problem) for r in pair_sides(spark.createDataFrame(rows)).collect()}
     assert got == {10: (1, "side_count"), 11: (2, "unknown_result"), 12: (2, "opponent_mismatch")}
+
+
+def test_pools_are_rated_apart(spark, matches):
+    listings = spark.createDataFrame(
+        [(1, "Cup", "2020/21"), (2, " CUP ", "2020/21"), (3, " ", "2020/21"), (9, "Cup", "2020/21")],
+        "match_id long, competition string, season string")
+    rows = elo_by_pool(matches, listings).collect()
+    found = {(r.pooling, r.match_id, r.team): r for r in rows}
+    assert len(found) == len(rows) == 2 * elo_ratings(matches).count()
+    assert {r.match_id: r.pool for r in rows if r.pooling == "competition"} == {1: "cup", 2: "cup", 3: None, 4: None}
+    # Match 2 goes on from match 1; match 3 opens the pool without a name, match 4 goes on in it.
+    assert found["competition", 2, "B"].elo_before == pytest.approx(1484)
+    assert found["competition", 3, "A"].elo_before == 1500
+    assert found["competition", 4, "A"].elo_before == found["competition", 3, "A"].elo_after
+    assert found["season", 4, "A"].elo_before == 1500
+
+
+def test_one_pool_equals_the_plain_replay(spark, matches):
+    listings = matches.selectExpr("match_id", "'League' AS competition")
+    pooled = elo_by_pool(matches, listings, ("competition",)).drop("pooling", "pool")
+    plain = elo_ratings(matches)
+    assert sorted(map(tuple, pooled.select(plain.columns).collect())) == sorted(map(tuple, plain.collect()))
