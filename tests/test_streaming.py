@@ -1,6 +1,7 @@
 """Streaming ingestion survives a restart: files land in two rounds, the job
 stops between them, and the result equals the distinct rows read at once."""
 
+import datetime
 import os
 import tempfile
 
@@ -11,7 +12,8 @@ from matchlens.operators.matches import team_match_rollup, valid_matches
 from matchlens.operators.refine import merge_deliveries, silver_refine
 from matchlens.operators.state import team_state_current
 from matchlens.sources.tables import read_appearances
-from matchlens.streaming.jobs import current_team_state, ingest_appearances, maintain_team_state
+from matchlens.streaming.jobs import (FIXTURE_SCHEMA, current_team_state, ingest_appearances, maintain_team_state,
+                                      score_fixture_stream)
 
 KEY = ["player_id", "match_id", "ingested_at"]
 
@@ -75,3 +77,19 @@ def test_team_state_after_late_and_corrected_rows_equals_one_run(spark, data_roo
         current_team_state(spark, f"{work}/tables"), team_state_current(matches, elo_ratings(matches))))
     assert found.keys() == whole.keys() and len(found) > 0
     assert all(abs(found[t].elo - r.elo) < 1e-6 and found[t].matches_played == r.matches_played for t, r in whole.items())
+
+
+def test_fixtures_are_scored_once_over_restarts(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "predictions")
+
+    def land_and_score(ids, answer):
+        rows = [(i, datetime.datetime(2024, 1, 1), "A", "B", 0) for i in ids]
+        spark.createDataFrame(rows, FIXTURE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        score_fixture_stream(spark, landing, output, str(tmp_path / "checkpoint"),
+                             lambda batch: batch.selectExpr("fixture_id", f"{answer} AS p_a"))
+
+    land_and_score([1, 2, 2, 5], 0.1)
+    land_and_score([5, 9, 3], 0.2)
+    land_and_score([1, 12], 0.3)
+    found = spark.read.parquet(output).selectExpr("fixture_id", "cast(p_a AS double) AS p_a").collect()
+    assert sorted(map(tuple, found)) == [(1, 0.1), (2, 0.1), (3, 0.2), (5, 0.1), (9, 0.2), (12, 0.3)]
