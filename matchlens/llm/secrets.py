@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from matchlens.llm.common import small_side, stored
 
@@ -129,9 +129,11 @@ def fit_secret_filter(findings: DataFrame, seed: int = 5) -> PipelineModel | Non
 
     Returns None if either label is missing.
     """
-    ranked = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("token", "before"), "token", "before"))
-    sample = findings.select("token", "before", "label").distinct().withColumn("_n", ranked).where(F.col("_n") <= TRAINING_ROWS // 2)
-    sample = stored(add_features(sample), "findings")
+    known = stored(findings.select("token", "before", "label").distinct(), "labelled")
+    # Each task keeps only as many rows as the sample takes, however many findings there are.
+    first = lambda label: (known.where(F.col("label") == label).orderBy(F.xxhash64("token", "before"), "token", "before")
+                           .limit(TRAINING_ROWS // 2))
+    sample = stored(add_features(first(0).unionByName(first(1))), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=seed)
