@@ -230,6 +230,25 @@ def _in_blocks(members: DataFrame, guests) -> DataFrame:
     return members.withColumn("block", F.explode(F.when(guests & (blocks > 1), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
 
 
+def _in_block_pairs(members: DataFrame) -> DataFrame:
+    """Cut nodes that stayed too large so that every guest still meets every other member.
+
+    Guests are the members outside the node's ``main`` component. They and the others
+    are dealt into blocks apart, and each guest block meets each other block in a node
+    of its own. So none holds more than two blocks, however many guests there are.
+    """
+    guest = F.col("component") != F.col("main")
+    counts = members.where(F.col("size") > NODE_SIZE).groupBy("node").agg(F.count_if(guest).alias("_guests"))
+    blocks = lambda n: F.ceil(n / NODE_SIZE).cast("long")
+    main, guests = blocks(F.col("size") - F.col("_guests")), blocks(F.col("_guests"))
+    own = F.when(guest, main + F.pmod(F.xxhash64("id"), guests)).otherwise(F.pmod(F.xxhash64("id"), main))
+    others = F.when(guest, F.array_remove(F.sequence(F.lit(0).cast("long"), main + guests - 1), F.col("_own"))).otherwise(F.sequence(main, main + guests - 1))
+    met = F.transform(others, lambda other: F.least(other, "_own") * (main + guests) + F.greatest(other, "_own"))
+    return (members.join(counts, "node", "left").withColumn("_own", own)
+            .withColumn("block", F.explode(F.when(F.col("_guests").isNull(), F.array(F.lit(0).cast("long"))).otherwise(met)))
+            .drop("_guests", "_own"))
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Shingle sets (``id``, ``shingles``) of the wanted documents (``id``) only."""
     wanted = small_side(stored(wanted.distinct(), "wanted").withColumnRenamed("id", "doc_id"))
@@ -296,9 +315,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = nodes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed")
     mixed = placed.groupBy("node").agg(F.min("component").alias("main"), F.max("component").alias("_other")).where("main != _other").drop("_other")
-    rest = _in_blocks(placed.join(mixed, "node"), F.col("component") != F.col("main")).join(sketches, "id").select(columns)
+    rest = _in_block_pairs(placed.join(mixed, "node")).join(sketches, "id").select(columns)
     likely = _each_node(rest, lambda node: ([*node.key, int(i)] for i in open_members(node, least)), "node long, block long, id long")
-    likely = stored(likely, "likely").withColumn("block", F.col("block").cast("int"))
+    likely = stored(likely, "likely")
     rest = rest.join(likely, ["node", "block", "id"]).join(full_sets(docs, likely.select("id"), words), "id")
     more = _each_node(rest.select(*columns, "shingles"), lambda node: joining_links(node, least, percent), "a long, b long")
     found = stored(connected_components(links.unionByName(more)), "components")
