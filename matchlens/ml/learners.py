@@ -18,10 +18,6 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def log_loss(p: np.ndarray, y: np.ndarray) -> float:
-    return float(-np.log(np.clip(p[np.arange(len(y)), y], 1e-15, 1 - 1e-15)).mean()) if len(y) else float("nan")
-
-
 def fit_softmax(x: np.ndarray, y: np.ndarray, c: float, steps: int = 100) -> dict:
     """Multinomial logistic regression by Newton steps; weights are penalised by 1 / (2 c), intercepts are not."""
     x1 = np.column_stack([x, np.ones(len(x))])

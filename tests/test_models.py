@@ -88,6 +88,18 @@ def test_fit_does_not_depend_on_partitioning(spark, planted):
     assert one.fitted == two.fitted
 
 
+def test_cross_validation_counts_every_validation_match(planted, monkeypatch):
+    monkeypatch.setattr(oc, "TRAINING_ROWS", 200)
+    monkeypatch.setattr(oc, "SCORED_ROWS", 100)
+    train, test = planted.filter("split = 'train'"), planted.filter("split = 'test'")
+    role = F.when(F.col("split") == "train", "train").otherwise("validation").alias("role")
+    folds = planted.select("match_id", role, F.explode(F.array(*map(F.lit, (1, 2, 3)))).alias("fold"))
+    small = {"rounds": 10, "depth": 2, "rate": 0.3, "row_sample": 0.8, "col_sample": 0.8, "min_leaf": 5}
+    found = oc.cross_validate(planted, folds, [("logistic", {"c": 0.01}), ("boosted", small)])
+    models = oc.fit_logistic(train, 0.01), oc.fit_boosted(train, small)
+    assert found == pytest.approx([oc.log_loss_of(m.transform(test)).first()[0] for m in models], abs=1e-9)
+
+
 def test_saved_player_model_answers_requests(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     gold = layers.gold(spark, data).checkpoint()
