@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -56,3 +57,12 @@ def map_column(df: DataFrame, source: str, result: str, kind: str, make: Callabl
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), convert(part.column(source))], names=[*names, result])
 
     return df.mapInArrow(run, f"{schema}, `{result}` {kind}" if schema else f"`{result}` {kind}")
+
+
+def pieces(text: str | bytes, white: re.Pattern, size: int = 1 << 20) -> Iterator[str | bytes]:
+    """Cut a text behind white space into parts of about ``size`` characters; none of its words is cut."""
+    start = 0
+    while len(text) - start > size and (found := white.search(text, start + size)):
+        yield text[start:found.end()]
+        start = found.end()
+    yield text[start:]

@@ -5,12 +5,16 @@ Every job takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from matchlens.llm import bpe, fingerprints, labelled, mixing, near_duplicates, neighbours, quality, secrets, toxicity, warc
-from matchlens.llm.common import stored
+from matchlens.llm import (bpe, fingerprints, labelled, mixing, near_duplicates, neighbours, quality, ranked_search, secrets, toxicity,
+                           vector_codes, warc, word_bpe)
+from matchlens.llm.common import map_column, small_side, stored
 from matchlens.session import fresh_path
 
 
@@ -99,3 +103,30 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def word_token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document word by word, decode the ids again, and return the number and digests of both."""
+    vocabulary = word_bpe.load_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = word_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    digest = lambda ids: pa.array([hashlib.sha256(v.values.to_numpy().astype("<u4").tobytes()).hexdigest() for v in ids], pa.string())
+    digested = map_column(encoded.drop("text"), "ids", "ids_sha256", "string", lambda: digest)
+    return word_bpe.decode_ids(digested, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-byte code of every vector, its error, and the error of all vectors with its label."""
+    vectors = _table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"), "vector-codes")
+    labels = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, np.ravel(codebooks).tolist())).encode()).hexdigest()
+    return coded.join(small_side(labels), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for the words of every benchmark item."""
+    return ranked_search.search_ranked(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
