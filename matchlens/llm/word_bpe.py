@@ -229,7 +229,8 @@ def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: st
 
     def make():
         parts = json.loads(shared.value.definition)
-        tokens = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
-        return lambda column: pa.array([" ".join(map(tokens.__getitem__, v.as_py())) if v.is_valid else "" for v in column], pa.string())
+        known = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+        tokens = np.array([known.get(i, "") for i in range(max(known) + 1)], object)
+        return lambda column: pa.array([" ".join(tokens[v.values.to_numpy()].tolist()) if v.is_valid else "" for v in column], pa.string())
 
     return map_column(df, ids, text, "string", make)
