@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from matchlens.llm.common import small_side, stored
 
-#: Key characters: 12 or more in a row, with a digit among the first 80.
-TOKEN = r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]{0,80}[0-9])[A-Za-z0-9_/+.-]{12,}+={0,2}"
+#: Key characters: 12 or more in a row, with a digit among them.
+TOKEN = r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.-]*+[0-9])[A-Za-z0-9_/+.-]{12,}+={0,2}"
 _FORMATS = (r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,}"
             r"|AIza[0-9A-Za-z_-]{35})")
 #: Formats that alone prove a secret: cloud, code-host, chat, payment and map-service keys.
@@ -28,14 +28,14 @@ PROVEN_INSIDE = f"(?<![A-Za-z0-9]){_FORMATS}(?![A-Za-z0-9])"
 _NAME = r"(?i:pass(?:word|wd)?|secret|token|api[_-]?key|access[_-]?key|credential)(?i:s?)[\"']?"
 _SIGN = r"[:=]{1,2}+>?+"
 ANNOUNCED = rf"{_NAME}\s*{_SIGN}\s*[\"']?$"
-#: A value up to its closing quote. Without quotes it ends before a blank, the next ``&name=`` or closing punctuation.
-_VALUE = (r"[\"']?((?<=\")[^\"]+|(?<=')[^']+|(?<![\"'])(?![\"'])[^\s&;,]+(?:[&;,]+(?![\w.\"'-]*[:=])[^\s&;,]+){0,200}"
-          r"(?<![.)\]}>\"'`]))")
+#: A value up to its closing quote. Without quotes it ends before a blank or the next ``&name=``; ``CLOSING`` signs at its end are not part of it.
+_VALUE = (r"[\"']?((?<=\")[^\"]+|(?<=')[^']+|(?<![\"'])(?![\"'])[^\s&;,]++(?:[&;,]++(?![\w.\"'-]*[:=])[^\s&;,]++)*+)")
+CLOSING = r"[&;,.)\]}>\"'`]+$"
 ANNOUNCED_VALUE = rf"{_NAME}{_SIGN}{_VALUE}"
 FIRST_VALUE = rf"^(?:{_SIGN})?+{_VALUE}"
-#: An announced value in quotes that holds blanks, and the blanks of a text that lie outside such values.
+#: An announced value in quotes that holds blanks, and the words of a text where such a value is part of one word.
 PHRASE = rf"{_NAME}\s{{0,9}}{_SIGN}\s{{0,9}}(?:\"[^\"\s]*[^\S\n][^\"\n]*\"|'[^'\s]*[^\S\n][^'\n]*')"
-GAP = "".join(rf"(?:(?<!{_NAME}\s{{0,9}}{_SIGN}\s{{0,9}}{q}[^{q}\n]{{0,200}})|(?![^{q}\n]{{0,200}}{q}))" for q in "\"'") + r"\s+"
+WORDS = "(?:" + "|".join(rf"{q}(?<={_NAME}\s{{0,9}}{_SIGN}\s{{0,9}}{q})[^{q}\n]*+{q}" for q in "\"'") + r"|\S)++"
 #: Letter groups that are frequent in words, host names and paths, but rare in random text.
 DICTIONARY = r"(?i)(tion|ing|the|and|ent|er|re|an|in|on|es|com|www|http|org|net|html|index|page)"
 #: Program text and placeholders where a value could stand: calls, variables, ``<your token>``, ``null``.
@@ -60,7 +60,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     word = lambda i: F.when(i > 0, F.try_element_at("_words", i))
     follows = lambda i: F.coalesce(word(i - 1).rlike(f"(?:{_SIGN}|{_NAME})[\"']?$"), F.lit(False))
     may_be = lambda i: F.element_at("_words", i).rlike(inside) | follows(i)
-    words = F.when(F.col("text").rlike(PHRASE), F.split("text", GAP)).otherwise(F.split("text", r"\s+"))
+    # As in a split text, an empty word stands before leading blanks.
+    phrased = F.concat(F.when(F.col("text").rlike(r"^\s"), F.array(F.lit(""))).otherwise(F.array()), F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))
+    words = F.when(F.col("text").rlike(PHRASE), phrased).otherwise(F.split("text", r"\s+"))
     at = (docs.where(F.col("text").rlike(rf"{TOKEN}|{PROVEN_INSIDE}|{_NAME}\s*{_SIGN}")).select("doc_id", words.alias("_words"))
           .select("doc_id", "_words", F.explode(F.filter(F.sequence(F.lit(1), F.size("_words")), may_be)).alias("word"))
           .select("doc_id", "word", F.element_at("_words", F.col("word")).alias("_own"),
@@ -69,12 +71,15 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     # A hit ends with its token, so that a short token's place in the word is certain.
     hits = lambda pattern, group: F.regexp_extract_all("_own", F.lit(pattern), F.lit(group))
     place = lambda hit, token: F.struct((F.position(hit, F.col("_own")) + F.length(hit) - F.length(token)).alias("at"), token.alias("token"))
+    quoted = lambda hit, token: F.substring(hit, F.length(hit) - F.length(token), F.lit(1)).rlike("[\"']")
+    value = lambda hit, token: F.struct(place(hit, token)["at"].alias("at"), F.when(quoted(hit, token), token)
+                                        .otherwise(F.regexp_replace(token, CLOSING, "")).alias("token"))
     first = F.concat("_left", F.regexp_extract("_own", f"^(?:{_SIGN})?[\"']?", 0)).rlike(ANNOUNCED)
     found = F.array_distinct(F.concat(
         *[F.transform(hits(pattern, 0), lambda t: place(t, t)) for pattern in (TOKEN, PROVEN_INSIDE)],
-        F.zip_with(hits(ANNOUNCED_VALUE, 0), hits(ANNOUNCED_VALUE, 1), place),
-        F.when(first, F.zip_with(hits(FIRST_VALUE, 0), hits(FIRST_VALUE, 1), place)).otherwise(F.array())))
-    return at.select("*", F.inline(found)).select(
+        F.zip_with(hits(ANNOUNCED_VALUE, 0), hits(ANNOUNCED_VALUE, 1), value),
+        F.when(first, F.zip_with(hits(FIRST_VALUE, 0), hits(FIRST_VALUE, 1), value)).otherwise(F.array())))
+    return at.select("*", F.inline(found)).where("token != ''").select(
         "doc_id", "word", "token", F.concat("_left", F.expr("substring(_own, 1, at - 1)")).alias("before"),
         F.concat_ws(" ", F.expr("substring(_own, at + length(token))"), "_right").alias("after"))
 
