@@ -27,8 +27,8 @@ from matchlens.llm.common import map_column
 
 SPACE = "▁"
 #: Encoded words remembered in each Python worker; a full memory is emptied and filled anew.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 250_000
 
 
 class Vocabulary(NamedTuple):

@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Tables up to this many rows are sent whole to every task; larger ones are joined by shuffle.
 BROADCAST_ROWS = 100_000
 
+#: Rows go to Python in batches of about this size.
+BATCH_BYTES = 8 << 20
+
 
 def word_count(text: Column) -> Column:
     """Number of words in a text; a null text has none."""
@@ -39,6 +42,14 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same table, whose session sends Python at most ``BATCH_BYTES`` at once from now on, as texts can be long."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(conf.get(name).rstrip("b")) <= BATCH_BYTES:
+        conf.set(name, BATCH_BYTES)
+    return df
+
+
 def map_column(df: DataFrame, source: str, result: str, kind: str, make: Callable[[], Callable]) -> DataFrame:
     """Replace or add one column, computed batch by batch in Python from another.
 
@@ -56,7 +67,7 @@ def map_column(df: DataFrame, source: str, result: str, kind: str, make: Callabl
                 names = [n for n in part.schema.names if n in kept]
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), convert(part.column(source))], names=[*names, result])
 
-    return df.mapInArrow(run, f"{schema}, `{result}` {kind}" if schema else f"`{result}` {kind}")
+    return in_small_batches(df).mapInArrow(run, f"{schema}, `{result}` {kind}" if schema else f"`{result}` {kind}")
 
 
 def pieces(text: str | bytes, white: re.Pattern, size: int = 1 << 20) -> Iterator[str | bytes]:

@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from matchlens.llm.common import small_side, stored
+from matchlens.llm.common import in_small_batches, small_side, stored
 from matchlens.llm.components import connected_components
 
 #: Minwise values per sketch, one byte each.
@@ -292,7 +292,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     and are kept together. A row with a null id is linked with nothing, has a null
     component and is kept. Empty tables give an empty result.
     """
-    sketched = stored(docs.select("doc_id", "text").mapInArrow(
+    sketched = stored(in_small_batches(docs).select("doc_id", "text").mapInArrow(
         _sketch_batches(words), "doc_id long, n_shingles long, set_key binary, sketch binary, roots array<bigint>"), "sketches")
     usable = sketched.where("n_shingles > 0 and doc_id is not null")
     # Equal sets count once, under their smallest id.

@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
-from matchlens.llm.common import map_column
+from matchlens.llm.common import in_small_batches
 
 #: Hashed terms of each kind: byte triples, shapes of five characters, and repetition levels.
 TRIPLES, SHAPES, LEVELS = 512, 512, 24
@@ -111,16 +111,13 @@ def score_quality(docs: DataFrame, model: QualityModel, score: str = "score") ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def make():
-        fitted = shared.value
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        found = [np.empty(0)]
+        for start in range(0, len(texts), 256):
+            counts = np.stack([term_counts(t) for t in texts.slice(start, 256).to_pylist()])
+            found.append(vote(shared.value, _unit(_weigh(counts, shared.value.rarity) @ shared.value.axes)))
+        return pa.array(np.concatenate(found), pa.float64())
 
-        def scores(texts: pa.Array) -> pa.Array:
-            found = [np.empty(0)]
-            for start in range(0, len(texts), 256):
-                counts = np.stack([term_counts(t) for t in texts.slice(start, 256).to_pylist()])
-                found.append(vote(fitted, _unit(_weigh(counts, fitted.rarity) @ fitted.axes)))
-            return pa.array(np.concatenate(found), pa.float64())
-
-        return scores
-
-    return map_column(docs, "text", score, "double", make)
+    # Only the texts go to Python, so that other columns need no room there.
+    return in_small_batches(docs).withColumn(score, scores("text"))
