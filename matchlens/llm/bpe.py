@@ -183,20 +183,40 @@ def _worker_encoder(key: str, vocabulary: Callable[[], Vocabulary]) -> Encoder:
 
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each whole text, without begin or end ids. Null and empty texts have none."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    key = hashlib.sha256("\n".join([*vocabulary.pieces, *map(str, vocabulary.scores)]).encode()).hexdigest()
+    def make(encoder: Encoder, decoder: Decoder) -> Callable:
+        return lambda column: _lists([encoder.encode(t or "") for t in column.to_pylist()])
 
-    def make():
-        encoder = _worker_encoder(key, lambda: shared.value)
+    return _map_texts(df, vocabulary, text, ids, "array<int>", make)
 
+
+def encode_checked(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does, and ``reversible``: whether decoding them gives the text back.
+
+    One Python process per task does both, which takes half the memory of two steps. A
+    null text counts as empty.
+    """
+    def make(encoder: Encoder, decoder: Decoder) -> Callable:
         def convert(column: pa.Array) -> pa.Array:
-            found = [encoder.encode(t or "") for t in column.to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *found]), pa.int32()))
+            texts = [t or "" for t in column.to_pylist()]
+            found = [encoder.encode(t) for t in texts]
+            same = [decoder.decode(ids) == t for ids, t in zip(found, texts)]
+            return pa.StructArray.from_arrays([_lists(found), pa.array(same, pa.bool_())], ["ids", "reversible"])
 
         return convert
 
-    return map_column(df, text, ids, "array<int>", make)
+    both = _map_texts(df, vocabulary, text, "_encoded", "struct<ids:array<int>,reversible:boolean>", make)
+    return both.select(*[c for c in df.columns if c.lower() not in ("ids", "reversible")], "_encoded.*")
+
+
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *found]), pa.int32()))
+
+
+def _map_texts(df: DataFrame, vocabulary: Vocabulary, text: str, result: str, kind: str, make: Callable) -> DataFrame:
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    key = hashlib.sha256("\n".join([*vocabulary.pieces, *map(str, vocabulary.scores)]).encode()).hexdigest()
+    return map_column(df, text, result, kind, lambda: make(_worker_encoder(key, lambda: shared.value), Decoder(shared.value)))
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
