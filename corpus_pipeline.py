@@ -41,10 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
     vocabulary = bpe.load_vocabulary(jobs.tokenizer_file())
-    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), vocabulary)
-    decoded = bpe.decode_ids(encoded, vocabulary)
-    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("reversible"))
+    encoded = bpe.encode_checked(docs.select("doc_id", "source", "text"), vocabulary)
+    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), "reversible")
 
 
 STAGES = [
