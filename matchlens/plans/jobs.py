@@ -18,8 +18,8 @@ from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, tea
 from matchlens.plans import layers
 from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import fresh_path
-from matchlens.sources.tables import (current_table, ensure_namespaces, overwrite_table, read_table,
-                                      replace_table, scan_table, shape, table_folder)
+from matchlens.sources.tables import (current_table, ensure_namespaces, overwrite_table, read_appearances,
+                                      read_table, replace_table, scan_table, shape, table_folder)
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,12 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replaced(layers.bronze(spark, data_dir), "bronze").select(*STAGE_COLUMNS)
 
 
+def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the bronze table by the CSV deliveries under ``path`` and return it (projected)."""
+    ensure_namespaces(spark)
+    return _replaced(read_appearances(spark, path, "csv"), "bronze").select(*STAGE_COLUMNS)
+
+
 def appearance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into the current appearance table (latest per key).
 

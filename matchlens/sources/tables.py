@@ -8,14 +8,20 @@ and readers take the latest finished one.
 
 from __future__ import annotations
 
+import csv
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import shared_dir
 
+#: Delivered files whose header or footer is read at the same time.
+FILES_AT_ONCE = 16
 LAYER_NAMESPACES = ("bronze", "silver", "gold", "monitoring")
 
 
@@ -49,21 +55,82 @@ def check_schema(found: T.StructType, declared: T.StructType) -> None:
         raise ValueError("delivered files do not fit the declared schema: " + "; ".join(problems))
 
 
+def _delivered_files(files: DataFrame) -> list:
+    """The files behind a table, as paths of the file system they lie in."""
+    jvm = files.sparkSession.sparkContext._jvm
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in files.inputFiles()]
+
+
+def _by_layout(paths: list, layout) -> dict[str, list[str]]:
+    """Group files by what ``layout`` reads from the start or end of each, many at a time."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        found = list(pool.map(layout, paths))
+    groups: dict[str, list[str]] = {}
+    for path, key in zip(paths, found):
+        groups.setdefault(key, []).append(path.toString())
+    return groups
+
+
+def _check_parquet(spark: SparkSession, path: str) -> None:
+    """Compare every file's columns with the declared ones; only footers are read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file) -> str:
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    for files in _by_layout(_delivered_files(spark.read.schema(BRONZE_SCHEMA).parquet(path)), columns).values():
+        check_schema(spark.read.parquet(files[0]).schema, BRONZE_SCHEMA)
+
+
+def read_csv_deliveries(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
+    """Delivered CSV rows in the declared columns, matched by each file's header line.
+
+    Files may order their columns differently. A missing, unknown or repeated column
+    fails, and so does a value that does not fit its column's type. An empty field is
+    null, a quoted one (``""``) is empty text. Quotes inside quoted text are doubled;
+    such text may hold line breaks. Text keeps its white space.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def header(file) -> str:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(file.getFileSystem(conf).open(file), "UTF-8"))
+        try:
+            return lines.readLine() or ""
+        finally:
+            lines.close()
+
+    declared, parts = {f.name: f for f in schema.fields}, []
+    # No delivered text can equal this mark, which tells empty text from null.
+    empty = f"empty-{uuid.uuid4().hex}"
+    for line, files in sorted(_by_layout(_delivered_files(spark.read.text(path)), header).items()):
+        names = next(csv.reader([line]), [])
+        if sorted(names) != sorted(declared):
+            wrong = sorted(set(names) ^ set(declared)) or "repeated columns"
+            raise ValueError(f"delivered files do not fit the declared schema: {wrong} in {files[0]}")
+        rows = spark.read.csv(files, schema=T.StructType([declared[n] for n in names]), header=True, enforceSchema=False, mode="FAILFAST", multiLine=True,
+                              escape='"', emptyValue=empty, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        parts.append(rows.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name)
+                                   if isinstance(f.dataType, T.StringType) else f.name for f in schema.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
+
+
 def read_appearances(spark: SparkSession, path: str, fmt: str = "parquet",
                      verify: bool = True) -> DataFrame:
     """Delivered appearance rows with the 76 declared bronze columns, unchanged.
 
-    ``path`` may be a file, a folder or a glob. Parquet footers are checked
-    against the declared schema first (a metadata-only read); CSV is parsed
-    with the declared schema in FAILFAST mode.
+    ``path`` may be a file, a folder or a glob. Every Parquet file's columns are checked
+    against the declared schema first; CSV columns are matched by name.
     """
     if fmt == "parquet":
         if verify:
-            check_schema(spark.read.parquet(path).schema, BRONZE_SCHEMA)
+            _check_parquet(spark, path)
         return spark.read.schema(BRONZE_SCHEMA).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(BRONZE_SCHEMA).option("header", True)
-                .option("mode", "FAILFAST").csv(path))
+        return read_csv_deliveries(spark, path)
     raise ValueError(f"unsupported format {fmt}")
 
 
