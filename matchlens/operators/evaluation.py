@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions import clip, probability_bin
+from matchlens.functions import clip, outcome_code, probability_bin
 from matchlens.operators.ordering import position_in_group
 
 TWO_WAY_EPS = 1e-12
@@ -197,3 +197,20 @@ def probability_rows(df: DataFrame, model: str, label: str = "target") -> DataFr
                      F.col(label).cast("long").alias("outcome"))
 
 
+def settle_forecasts(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Compare every logged forecast with its match as played.
+
+    ``status`` is the first that applies of no_match, other_teams, filled (no outcome was
+    logged), conflict and agrees. The observed outcome replaces the logged one where the
+    teams fit. ``in_time`` says whether the forecast was issued before the match day.
+    """
+    played = matches.select("match_id", "match_date", F.col("s1.team").alias("_t1"), F.col("s2.team").alias("_t2"), F.col("s1.result").alias("_r1"))
+    joined = forecasts.join(played, "match_id", "left")
+    straight = (F.col("team_a") == F.col("_t1")) & (F.col("team_b") == F.col("_t2"))
+    swapped = (F.col("team_a") == F.col("_t2")) & (F.col("team_b") == F.col("_t1"))
+    first = outcome_code("_r1").cast("long")
+    observed = F.when(straight, first).when(swapped, 2 - first)
+    status = (F.when(F.col("match_date").isNull(), "no_match").when(observed.isNull(), "other_teams").when(F.col("outcome").isNull(), "filled")
+              .when(F.col("outcome") != observed, "conflict").otherwise("agrees"))
+    return joined.select("forecast_id", "match_id", "model", F.coalesce(observed, F.col("outcome").cast("long")).alias("outcome"),
+                         status.alias("status"), (F.col("issued_at") < F.col("match_date").cast("timestamp")).alias("in_time"))

@@ -6,18 +6,19 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import encoding, evaluation, legacy, lookup, matches as mt, profiling
+from matchlens.operators import asof, competitions, conversion, encoding, evaluation, legacy, lookup, matches as mt, profiling
 from matchlens.operators import monitoring, refine, serving, splits, state as st
 from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
 from matchlens.schemas import BRONZE_SCHEMA
-from matchlens.session import fresh_path
+from matchlens.session import fresh_path, shared_dir
 from matchlens.sources.tables import (current_table, ensure_namespaces, overwrite_table, read_appearances,
                                       read_table, replace_table, scan_table, shape, table_folder)
 
@@ -51,6 +52,13 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     return _replaced(read_appearances(spark, path, "csv"), "bronze").select(*STAGE_COLUMNS)
 
 
+def number_conversion(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Convert delivered number texts and replace the table of rejected values."""
+    converted = conversion.convert_numbers(rows, columns).checkpoint()
+    _replaced(conversion.rejected_values(converted, ["player_id", "match_id", "ingested_at"]), "monitoring/rejected_numbers")
+    return converted
+
+
 def appearance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into the current appearance table (latest per key).
 
@@ -259,6 +267,35 @@ def published_state(spark: SparkSession) -> tuple[DataFrame | None, DataFrame |
     return current_table(spark, table_folder(spark, "team_state")), current_table(spark, table_folder(spark, "h2h_state"))
 
 
+def team_state_asof(spark: SparkSession, data_dir: str, dates: list[datetime.date] | None = None) -> DataFrame:
+    """Team state as known on each date; by default the days of fixture requests and every New Year with arrivals."""
+    silver = layers.silver(spark, data_dir)
+    if dates is None:
+        asked = read_table(spark, data_dir, "fixtures").select(F.to_date("requested_at").alias("day"))
+        years = silver.select(F.trunc("ingested_at", "year").alias("day"))
+        dates = [r["day"] for r in asked.union(years).where("day is not null").distinct().collect()]
+    shared_dir(spark)
+    return asof.team_state_as_of(silver, dates)
+
+
+def competition_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = mt.valid_team_rows(layers.matches(spark, data_dir))
+    return competitions.standings(rows, read_table(spark, data_dir, "match_listings"))
+
+
+def forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the table of settled forecasts and return it; conflicts are logged."""
+    settled = _replaced(evaluation.settle_forecasts(layers.forecasts(spark, data_dir), layers.matches(spark, data_dir)), "settled_forecasts")
+    log.info("%d forecasts were logged with another outcome than played", settled.where("status = 'conflict'").count())
+    return settled
+
+
+def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the feed's audit trail among the monitoring tables and return it."""
+    ensure_namespaces(spark)
+    return _replaced(monitoring.correction_log(layers.bronze(spark, data_dir)), "monitoring/correction_log")
+
+
 def sorted_team_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.sorted_team_list(layers.state(spark, data_dir)[0])
 

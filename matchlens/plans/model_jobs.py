@@ -13,11 +13,13 @@ from pyspark.sql import types as T
 
 from matchlens.ml import outcome as oc
 from matchlens.ml.player import answer_requests, fit_player_model, save_player_model, score_players
-from matchlens.operators import encoding, evaluation, legacy, profiling, serving, splits
+from matchlens.operators import encoding, evaluation, legacy, monitoring, profiling, serving, splits, tournament
+from matchlens.operators import state as st
 from matchlens.plans import layers
 from matchlens.schemas import MATCH_FEATURES, PLAYER_FEATURES
 from matchlens.session import fresh_path
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import (overwrite_table, publish_together, published_parts, read_table, replace_table,
+                                      scan_table, table_folder)
 
 REPORT_METRICS = ["accuracy_3", "log_loss_3", "brier_3", "nd_accuracy", "nd_ece"]
 # Grids of the boosted candidates: rounds, depth, learning rate, row and
@@ -335,23 +337,68 @@ def legacy_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- serving -----------------------------------------------------------------------
 
+def match_model(spark: SparkSession, data_dir: str):
+    """The model that serves fixtures, fitted on the train split."""
+    return oc.fit_match_model(_part(split_table(spark, data_dir), "train"))
+
+
 def fixture_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid fixture in both orientations and average them."""
-    table = split_table(spark, data_dir)
-    model = oc.fit_boosted(_part(table, "train"))
+    model = match_model(spark, data_dir)
     return predict_fixtures(model, *layers.state(spark, data_dir),
                             read_table(spark, data_dir, "fixtures"))
 
 
 def predict_fixtures(model, team_state: DataFrame, h2h: DataFrame, fixtures: DataFrame) -> DataFrame:
     valid = serving.fixture_validation(fixtures, team_state)
-    feats = serving.fixture_features(valid, team_state, h2h)
-    scored = model.transform(feats).select(
+    return _symmetric(model, serving.fixture_features(valid, team_state, h2h))
+
+
+def _symmetric(model, features: DataFrame) -> DataFrame:
+    scored = model.transform(features).select(
         "fixture_id", "orientation", "team_a", "team_b",
         F.col("p_a").alias("p0"), F.col("p_draw").alias("p1"), F.col("p_b").alias("p2"))
     return serving.symmetric_prediction(scored)
 
 
+def tournament_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of the 32 strongest teams in every round of a knockout tournament."""
+    team, h2h = layers.state(spark, data_dir)
+    teams = tournament.entrants(team.checkpoint()).checkpoint()
+    features = serving.fixture_features(tournament.pairings(teams), team, h2h)
+    return tournament.tournament_odds(teams, _symmetric(match_model(spark, data_dir), features).checkpoint())
+
+
+def serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both state tables and the match model together, then answer all fixtures from them."""
+    team, h2h = layers.state(spark, data_dir)
+    paths = {"team_state": overwrite_table(st.rounded(team, st.TEAM_STATE_PLACES), fresh_path(spark, "serving-team-state")),
+             "h2h_state": overwrite_table(st.rounded(h2h, st.H2H_STATE_PLACES), fresh_path(spark, "serving-h2h-state")),
+             "match_model": oc.save_model(match_model(spark, data_dir), fresh_path(spark, "serving-model"), spark)}
+    publish_together(spark, "serving", paths)
+    return answer_fixtures(spark, read_table(spark, data_dir, "fixtures"))
+
+
+def answer_fixtures(spark: SparkSession, fixtures: DataFrame) -> DataFrame:
+    """Answer fixture requests from what is published, which is all that a reader needs."""
+    parts = published_parts(spark, "serving")
+    team, h2h = scan_table(spark, parts["team_state"]), scan_table(spark, parts["h2h_state"])
+    valid = serving.fixture_validation(fixtures, team)
+    features = serving.fixture_features(valid, team, h2h)
+    known = features.where("orientation = 'ab'").select("fixture_id", "elo_a", "elo_b", "winrate_a", "winrate_b", "h2h_matches", "h2h_gd_a")
+    scored = _symmetric(oc.load_model(parts["match_model"], spark, features), features).select("fixture_id", *oc.PROB_COLS, "favourite")
+    return valid.select("fixture_id", "status", "team_a", "team_b").join(known, "fixture_id", "left").join(scored, "fixture_id", "left")
+
+
+def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record how far the features of requested fixtures lie from those of the train split."""
+    team, h2h = layers.state(spark, data_dir)
+    valid = serving.fixture_validation(read_table(spark, data_dir, "fixtures"), team)
+    served = serving.fixture_features(valid, team, h2h).where("orientation = 'ab'")
+    skew = monitoring.feature_skew(_part(split_table(spark, data_dir), "train"), served, MATCH_FEATURES)
+    return replace_table(skew, table_folder(spark, "monitoring/feature_skew"))
+
+
 # ---- schema and SQL access ----------------------------------------------------------
 
 def contract_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,6 +185,21 @@ def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
     return scan_table(spark, f"{folder}/{found[-1]}") if found else None
 
 
+def publish_together(spark: SparkSession, name: str, paths: dict[str, str]) -> None:
+    """Replace what is published under ``name`` by the given parts, all at once.
+
+    The parts are already stored; readers switch from the old list of paths to the new
+    one, so that none of them sees parts of two publications.
+    """
+    replace_table(spark.createDataFrame(sorted(paths.items()), "part string, path string").coalesce(1), table_folder(spark, name))
+
+
+def published_parts(spark: SparkSession, name: str) -> dict[str, str]:
+    """Path of each part that is now published under ``name``; empty before the first publication."""
+    parts = current_table(spark, table_folder(spark, name))
+    return {r["part"]: r["path"] for r in parts.collect()} if parts is not None else {}
+
+
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
