@@ -92,6 +92,11 @@ ELO_OUTPUT = T.StructType([
 ])
 
 
+def elo_change(rating_1: float, rating_2: float, score_1: float, k: float = 32.0, scale: float = 400.0) -> float:
+    """What the first team gains, and the second loses, by a match."""
+    return k * (score_1 - 1.0 / (1.0 + 10.0 ** ((rating_2 - rating_1) / scale)))
+
+
 def _elo_fold(k: float, initial: float, scale: float):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict[str, float] = {}
@@ -106,8 +111,7 @@ def _elo_fold(k: float, initial: float, scale: float):
                     ratings, pool_seen = {}, pool
                 r1 = ratings.get(t1, initial)
                 r2 = ratings.get(t2, initial)
-                expected = 1.0 / (1.0 + 10.0 ** ((r2 - r1) / scale))
-                delta = k * (s1 - expected)
+                delta = elo_change(r1, r2, s1, k, scale)
                 ratings[t1], ratings[t2] = r1 + delta, r2 - delta
                 match_ids += [mid, mid]
                 dates += [day, day]
