@@ -158,10 +158,10 @@ def forecast_roc_auc(scored: DataFrame) -> DataFrame:
 
 
 def legacy_baseline_metrics(scored: DataFrame, model: str = "legacy_v1") -> DataFrame:
-    """Metrics of a two-way model that never predicts a draw."""
+    """Metrics of a two-way model that never predicts a draw: one row, also if it has no scored forecast."""
     rows = scored.filter(F.col("model") == model)
-    acc3 = rows.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    acc3 = rows.agg(
+        F.lit(model).alias("model"), F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.when(F.when(F.col("p_a") > 0.5, 0).otherwise(2) == F.col("outcome"), 1.0)
               .otherwise(0.0)).alias("accuracy_3"))
     nd = nondraw_metrics(rows)

@@ -72,3 +72,10 @@ def test_number_texts(spark):
     assert [r.rejected for r in found] == [[]] * len(texts) + [[f"x={t}"] for t in wrong]
     listed = conversion.rejected_values(converted, ["id"]).orderBy("id").collect()
     assert [(r.id, r.column_name, r.text) for r in listed] == [(len(texts) + i, "x", t) for i, t in enumerate(wrong)]
+
+
+def test_baseline_metrics_have_one_row_without_forecasts(spark):
+    scored = spark.createDataFrame([("m", 0.6, None, 0.4, 0), ("m", 0.7, None, 0.3, 1)], "model string, p_a double, p_draw double, p_b double, outcome long")
+    assert [tuple(r) for r in evaluation.legacy_baseline_metrics(scored, "other").collect()] == [(0, 0, None, None, None, None, None)]
+    found = evaluation.legacy_baseline_metrics(scored, "m").first()
+    assert (found.n_rows, found.n_nondraw, found.accuracy_3, found.nd_accuracy) == (2, 1, 0.5, 1.0)
