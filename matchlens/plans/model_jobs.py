@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from matchlens.ml import outcome as oc
 from matchlens.ml.player import answer_requests, fit_player_model, save_player_model, score_players
+from matchlens.ml.scorelines import fit_scorelines, forecast_scorelines
 from matchlens.operators import encoding, evaluation, legacy, monitoring, profiling, serving, splits, tournament
 from matchlens.operators import state as st
+from matchlens.operators.matches import valid_team_rows
 from matchlens.plans import layers
 from matchlens.schemas import MATCH_FEATURES, PLAYER_FEATURES
 from matchlens.session import fresh_path
@@ -361,6 +363,15 @@ def _symmetric(model, features: DataFrame) -> DataFrame:
     return serving.symmetric_prediction(scored)
 
 
+def scoreline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid fixture with expected goals and the outcome chances that follow from them."""
+    matches = layers.matches(spark, data_dir)
+    # Every team with a valid match has a state, so its name is all that is checked here.
+    teams = valid_team_rows(matches).select("team").distinct()
+    valid = serving.fixture_validation(read_table(spark, data_dir, "fixtures"), teams)
+    return forecast_scorelines(fit_scorelines(matches), valid)
+
+
 def tournament_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chances of the 32 strongest teams in every round of a knockout tournament."""
     team, h2h = layers.state(spark, data_dir)
