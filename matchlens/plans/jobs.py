@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import asof, competitions, conversion, encoding, evaluation, legacy, lookup, matches as mt, profiling
-from matchlens.operators import monitoring, refine, serving, splits, state as st
+from matchlens.operators import monitoring, refine, serving, similarity, splits, state as st
 from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
 from matchlens.schemas import BRONZE_SCHEMA
@@ -156,6 +156,12 @@ def player_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.player_roster(layers.silver(spark, data_dir))
 
 
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scouting list: for every player the ten others whose play is most alike."""
+    shared_dir(spark)
+    return similarity.similar_players(similarity.play_profiles(refine.latest_deliveries(layers.bronze(spark, data_dir))))
+
+
 def players_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.players_per_position(layers.silver(spark, data_dir))
 
