@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlens.ml import outcome as oc
+from matchlens.ml import outcome as oc, scorers
 from matchlens.ml.player import answer_requests, fit_player_model, save_player_model, score_players
 from matchlens.ml.scorelines import fit_scorelines, forecast_scorelines
-from matchlens.operators import encoding, evaluation, legacy, monitoring, profiling, serving, splits, tournament
+from matchlens.operators import encoding, evaluation, legacy, monitoring, profiling, refine, serving, splits, tournament
 from matchlens.operators import state as st
 from matchlens.operators.matches import valid_team_rows
 from matchlens.plans import layers
@@ -305,6 +305,14 @@ def player_goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("score") > 0.5).alias("will_score"))
 
 
+def scorer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who scores in the test matches, by a saved model that knows only what came before each match."""
+    current = refine.silver_refine(refine.latest_deliveries(layers.bronze(spark, data_dir)))
+    rows = scorers.scorer_features(current, split_table(spark, data_dir)).checkpoint()
+    path = scorers.save_scorers(spark, scorers.fit_scorers(rows.where("split != 'test'")), fresh_path(spark, "scorer-model"))
+    return scorers.forecast_scorers(scorers.load_scorers(spark, path, rows), _part(rows, "test"))
+
+
 def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy score per team: the team_won model applied to its profile row."""
     matrix, _ = _player_split(spark, data_dir, "team_won")
