@@ -7,7 +7,7 @@ import json
 import random
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,7 +175,6 @@ def feature_importance_top(spark: SparkSession, data_dir: str, k: int = 8) -> Da
     top = all_counts.orderBy(F.col("splits").desc(), "position").limit(k)
     peak = all_counts.select(F.max("splits")).scalar()
     divisor = F.when(peak == 0, F.lit(1)).otherwise(peak)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(F.col("splits").desc(), "position")).cast("int").alias("rank"),
                       "feature", "splits", (F.col("splits") * 100.0 / divisor).alias("pct"))
 
@@ -421,16 +420,18 @@ def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- schema and SQL access ----------------------------------------------------------
 
 def contract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature names the player model expects against those the gold table
-    supplies: missing, extra and common, with counts per status."""
-    supplied = layers.gold(spark, data_dir).columns
-    exp = spark.createDataFrame([(c,) for c in PLAYER_FEATURES], "feature string")
-    sup = spark.createDataFrame([(c,) for c in supplied], "feature string")
-    parts = (exp.subtract(sup).withColumn("status", F.lit("missing"))
-             .unionByName(sup.subtract(exp).withColumn("status", F.lit("extra")))
-             .unionByName(exp.intersect(sup).withColumn("status", F.lit("common"))))
-    from pyspark.sql import Window
-    return parts.withColumn("n_status", F.count(F.lit(1)).over(Window.partitionBy("status")))
+    """Feature names the player model expects against those the gold table supplies.
+
+    Each is missing, extra or common, with the number of names of that ``status`` and of
+    gold rows that hold a value for it: a feature can be there by name and yet be empty.
+    """
+    gold = layers.gold(spark, data_dir)
+    supplied = gold.agg(*[F.count(c).alias(c) for c in gold.columns]).unpivot([], gold.columns, "feature", "n_values")
+    expected = spark.createDataFrame([(c, True) for c in PLAYER_FEATURES], "feature string, expected boolean")
+    status = F.when(F.col("n_values").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("common")
+    return (expected.join(supplied, "feature", "full").withColumn("status", status)
+            .select("feature", "status", F.count(F.lit(1)).over(Window.partitionBy("status")).alias("n_status"),
+                    F.coalesce("n_values", F.lit(0)).alias("n_values")))
 
 
 LAYER_QUERY = ("SELECT team, elo, matches_played, winrate FROM team_state "
