@@ -40,3 +40,9 @@ def test_later_deliveries_change_no_earlier_date(silver):
 def test_without_dates_or_rows(silver):
     assert team_state_as_of(silver, []).count() == 0
     assert team_state_as_of(silver.limit(0), DATES).count() == 0
+
+
+def test_history_is_never_broadcast(silver):
+    matches = valid_matches(team_match_rollup(silver)).checkpoint()
+    plan = team_state_current(matches)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
