@@ -54,6 +54,14 @@ def test_backfill_older_than_all_earlier_rows_is_kept(spark, data_root):
     assert spark.read.parquet(f"{work}/bronze").count() == source.dropDuplicates(KEY).count()
 
 
+def test_a_batch_writes_a_file_for_each_month_of_arrival(spark, data_root):
+    source = read_appearances(spark, os.path.join(data_root, "odd", "appearances.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest_appearances(spark, os.path.join(data_root, "odd", "appearances*.parquet"), f"{work}/bronze", f"{work}/checkpoint")
+    months = source.select(F.trunc("ingested_at", "month")).distinct().count()
+    assert len(spark.read.parquet(f"{work}/bronze").inputFiles()) == months
+
+
 def test_merge_is_idempotent_and_batch_independent(spark, data_root):
     rows = read_appearances(spark, os.path.join(data_root, "odd", "appearances.parquet"))
     a, b = rows.randomSplit([0.3, 0.7], seed=3)
