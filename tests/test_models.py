@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlens.ml import learners, outcome as oc, player
 from matchlens.operators import encoding
 from matchlens.operators.splits import apply_scaling, standardize_features
-from matchlens.plans import layers
+from matchlens.plans import layers, model_jobs
 from matchlens.schemas import MATCH_FEATURE_LONGS, MATCH_FEATURES
 
 
@@ -115,3 +115,10 @@ def test_saved_player_model_answers_requests(spark, data_root):
     # The features tell scorers apart, so named players are judged rightly even by a small model.
     named = [r for r in rows if r.source == "player" and r.goals is not None]
     assert named and sum((r.score > 0.5) == (r.goals > 0) for r in named) >= 0.9 * len(named)
+
+
+def test_player_matrix_is_stored_before_the_model_reads_it(spark, data_root):
+    matrix, enc = model_jobs._player_split(spark, os.path.join(data_root, "sf0.001"), "team_won")
+    for table in (matrix, enc):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert {r["split"] for r in matrix.select("split").distinct().collect()} == {"train", "test"}
