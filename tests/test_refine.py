@@ -137,3 +137,14 @@ def test_correlations_match_pairwise_pandas(spark, data_root):
                 assert got[(x, y)].corr is None
             else:
                 assert got[(x, y)].corr == pytest.approx(want.at[x, y], abs=1e-9)
+
+
+def test_position_averages_go_to_the_rows(spark):
+    silver = silver_refine(_bronze(spark, [_row(1, 1, "2026-01-01", "A", 1, 7.0)]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gold_enrich(silver)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [position" in plan
