@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.ml import learners, outcome as oc, player
+from matchlens.ml import boosting, learners, outcome as oc, player
 from matchlens.operators import encoding
 from matchlens.operators.splits import apply_scaling, standardize_features
 from matchlens.plans import layers, model_jobs
-from matchlens.schemas import MATCH_FEATURE_LONGS, MATCH_FEATURES
+from matchlens.schemas import MATCH_FEATURE_LONGS, MATCH_FEATURES, PLAYER_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,18 @@ def test_player_matrix_is_stored_before_the_model_reads_it(spark, data_root):
     for table in (matrix, enc):
         assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
     assert {r["split"] for r in matrix.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_player_model_takes_few_jobs_and_learns_from_every_share(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "SHARE_ROWS", 1000)
+    # Made-up rows: the label is whether the first feature exceeds the second.
+    rows = spark.range(4000).select(F.array(*[F.rand(i) for i in range(len(PLAYER_FEATURES))]).alias("features")).selectExpr(
+        "features", "int(features[0] > features[1]) AS label_value").localCheckpoint()
+    spark.sparkContext.setJobGroup("player-model", "count the jobs of a fit")
+    model = player.fit_player_model(rows, True, params={"rounds": 40, "depth": 4, "rate": 0.2})
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("player-model"))
+    spark.sparkContext.setJobGroup("", "")
+    # Jobs neither follow the rounds nor the levels of the trees.
+    assert jobs < 10 and len(model.fitted["trees"]) == 4 * 40
+    right = player.score_players(model, rows).agg(F.avg(((F.col("score") > 0.5) == (F.col("label_value") == 1)).cast("int"))).first()[0]
+    assert right > 0.93
