@@ -88,8 +88,10 @@ def correction_log(bronze: DataFrame) -> DataFrame:
     keys = ["player_id", "match_id", "ingested_at"]
     fields = [f for f in BRONZE_SCHEMA.fields if f.name not in keys]
     before = Window.partitionBy(*keys[:2]).orderBy("ingested_at")
-    deliveries = bronze.dropDuplicates(keys).select(*keys, F.struct(*[f.name for f in fields]).alias("_new"))
-    pairs = deliveries.withColumns({"_old": F.lag("_new").over(before), "previous_at": F.lag("ingested_at").over(before)}).where("previous_at is not null")
+    rows = bronze.select(*keys, F.struct(*[f.name for f in fields]).alias("_new"))
+    # Copies arrive at the same time, so all but the first of them follow a row of their own time.
+    # Dropping them here spares another shuffle of whole rows.
+    pairs = rows.withColumns({"_old": F.lag("_new").over(before), "previous_at": F.lag("ingested_at").over(before)}).where("previous_at < ingested_at")
 
     def change(f: T.StructField):
         old, new = F.col(f"_old.{f.name}"), F.col(f"_new.{f.name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import competitions, conversion, evaluation, monitoring
 from matchlens.schemas import BRONZE_SCHEMA
 from matchlens.session import shared_dir
+from matchlens.sources.tables import read_appearances
 
 
 def test_feature_skew_equals_a_plain_distance(spark, monkeypatch):
@@ -79,3 +80,9 @@ def test_baseline_metrics_have_one_row_without_forecasts(spark):
     assert [tuple(r) for r in evaluation.legacy_baseline_metrics(scored, "other").collect()] == [(0, 0, None, None, None, None, None)]
     found = evaluation.legacy_baseline_metrics(scored, "m").first()
     assert (found.n_rows, found.n_nondraw, found.accuracy_3, found.nd_accuracy) == (2, 1, 0.5, 1.0)
+
+
+def test_correction_log_shuffles_whole_rows_once(spark, sf001):
+    log = monitoring.correction_log(read_appearances(spark, f"{sf001}/appearances.parquet"))
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
