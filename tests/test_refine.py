@@ -7,6 +7,7 @@ import math
 import pandas as pd
 import pytest
 
+from matchlens.operators import encoding, refine
 from matchlens.operators.refine import gold_enrich, latest_deliveries, silver_refine
 from matchlens.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -148,3 +149,19 @@ def test_position_averages_go_to_the_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin [position" in plan
+
+
+def _wide_shuffles(df):
+    """How many shuffles of the plan carry more columns than a plan's text names."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum("Exchange hashpartitioning" in a and "more fields" in b for a, b in zip(lines, lines[1:]))
+
+
+def test_gold_shuffles_whole_rows_once(spark):
+    silver = silver_refine(_bronze(spark, [_row(1, 1, "2024-01-01", "A", 1, 7.0)]))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _wide_shuffles(gold_enrich(silver)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
