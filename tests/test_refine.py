@@ -165,3 +165,11 @@ def test_gold_shuffles_whole_rows_once(spark):
         assert _wide_shuffles(gold_enrich(silver)) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_more_rows_are_merged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(refine, "ROWS_A_TASK", 2)
+    rows = _bronze(spark, [_row(p, m, "2024-01-01", "A", t, 7.0, ts=t) for p in range(10) for m in range(2) for t in range(2)])
+    merged = refine.merge_deliveries(None, rows)
+    assert merged.rdd.getNumPartitions() == 20
+    assert sorted((r.player_id, r.match_id, r.goals) for r in merged.collect()) == [(p, m, 1) for p in range(10) for m in range(2)]
