@@ -17,7 +17,7 @@ from matchlens.operators import asof, competitions, conversion, encoding, evalua
 from matchlens.operators import monitoring, refine, serving, similarity, splits, state as st
 from matchlens.operators.history import elo_by_pool, elo_ratings, h2h_prior, team_prior_form
 from matchlens.plans import layers
-from matchlens.schemas import BRONZE_SCHEMA
+from matchlens.schemas import BRONZE_SCHEMA, PLAYER_LABELS
 from matchlens.session import fresh_path, shared_dir
 from matchlens.sources.tables import (current_table, ensure_namespaces, overwrite_table, read_appearances,
                                       read_table, replace_table, scan_table, shape, table_folder)
@@ -358,10 +358,10 @@ def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = layers.gold(spark, data_dir)
-    enc = encoding.target_encoding(g)
-    return encoding.player_feature_matrix(g, "scored_goal", enc).unionByName(
-        encoding.player_feature_matrix(g, "team_won", enc))
+    # The encodings see labels and categories only, which silver holds already. Each column reads them anew.
+    enc = encoding.target_encoding(layers.silver(spark, data_dir))
+    enc = scan_table(spark, overwrite_table(enc, fresh_path(spark, "encodings")))
+    return encoding.player_feature_matrix(layers.gold(spark, data_dir), PLAYER_LABELS, enc)
 
 
 def latest_player_row(spark: SparkSession, data_dir: str) -> DataFrame:

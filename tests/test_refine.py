@@ -173,3 +173,13 @@ def test_more_rows_are_merged_in_more_tasks(spark, monkeypatch):
     merged = refine.merge_deliveries(None, rows)
     assert merged.rdd.getNumPartitions() == 20
     assert sorted((r.player_id, r.match_id, r.goals) for r in merged.collect()) == [(p, m, 1) for p in range(10) for m in range(2)]
+
+
+def test_both_labels_share_one_pass_over_gold(spark):
+    gold = gold_enrich(silver_refine(_bronze(spark, [_row(p, 1, "2024-01-01", "A", p % 2, 7.0, "WL"[p // 2]) for p in range(4)])))
+    enc = encoding.target_encoding(gold).cache()
+    both = encoding.player_feature_matrix(gold, ["scored_goal", "team_won"], enc)
+    assert _wide_shuffles(both) == 1
+    each = [encoding.player_feature_matrix(gold, label, enc) for label in ("scored_goal", "team_won")]
+    order = lambda df: sorted(map(str, df.collect()))
+    assert order(both) == order(each[0].unionAll(each[1]))
