@@ -137,3 +137,18 @@ def test_player_model_takes_few_jobs_and_learns_from_every_share(spark, monkeypa
     assert jobs < 10 and len(model.fitted["trees"]) == 4 * 40
     right = player.score_players(model, rows).agg(F.avg(((F.col("score") > 0.5) == (F.col("label_value") == 1)).cast("int"))).first()[0]
     assert right > 0.93
+
+
+def test_trees_of_any_depth_find_each_rows_leaf():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 4))
+    for depth in (1, learners.FLAT_DEPTH, learners.FLAT_DEPTH + 1):
+        splits = [[[int(rng.integers(-1, 4)), float(rng.normal())] for _ in range(2**level)] for level in range(depth)]
+        expected = []
+        for row in x:
+            node = 0
+            for level in splits:
+                feature, cut = level[node]
+                node = 2 * node + int(feature >= 0 and row[feature] > cut)
+            expected.append(node)
+        assert learners._leaves(splits, x.T).tolist() == expected
