@@ -124,6 +124,15 @@ def test_player_matrix_is_stored_before_the_model_reads_it(spark, data_root):
     assert {r["split"] for r in matrix.select("split").distinct().collect()} == {"train", "test"}
 
 
+@pytest.mark.parametrize("query", ["player_goal_predictions"])
+def test_gold_is_derived_once_for_model_and_answers(spark, data_root, monkeypatch, query):
+    derived, gold = [], layers.gold
+    monkeypatch.setattr(layers, "gold", lambda *of: derived.append(of) or gold(*of))
+    monkeypatch.setattr(player, "PLAYER_MODEL", {**player.PLAYER_MODEL, "rounds": 2, "depth": 2})
+    assert getattr(model_jobs, query)(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert len(derived) == 1
+
+
 def test_player_model_takes_few_jobs_and_learns_from_every_share(spark, monkeypatch):
     monkeypatch.setattr(boosting, "SHARE_ROWS", 1000)
     # Made-up rows: the label is whether the first feature exceeds the second.
