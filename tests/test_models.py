@@ -124,7 +124,7 @@ def test_player_matrix_is_stored_before_the_model_reads_it(spark, data_root):
     assert {r["split"] for r in matrix.select("split").distinct().collect()} == {"train", "test"}
 
 
-@pytest.mark.parametrize("query", ["player_goal_predictions"])
+@pytest.mark.parametrize("query", ["player_goal_predictions", "team_scores"])
 def test_gold_is_derived_once_for_model_and_answers(spark, data_root, monkeypatch, query):
     derived, gold = [], layers.gold
     monkeypatch.setattr(layers, "gold", lambda *of: derived.append(of) or gold(*of))
